@@ -30,3 +30,15 @@ def fail_if_any(df: DataFrame, message: str) -> None:
     first = df.take(1)
     if first:
         raise ValueError(f"{message}: {first[0].asDict()}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: it is computed once,
+    and its lineage is cut, so a lost executor re-reads it instead of recomputing it.
+    """
+    from stackspark.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
