@@ -136,3 +136,12 @@ def order_breaks(coords: DataFrame) -> DataFrame:
         "stack_id", "slice_index", prev_slice.alias("prev_slice"), prev_coord.alias("prev_coord"), "coord"
     ).where(F.col("prev_slice").isNotNull() & (F.col("coord") <= F.col("prev_coord")))
     return out.withColumn("kind", F.when(F.col("coord") == F.col("prev_coord"), F.lit("tie")).otherwise(F.lit("backwards")))
+
+
+def slice_rows(rows: DataFrame, start: int, stop: int) -> DataFrame:
+    """Rows numbered ``row_no`` kept for start <= row_no < stop; fails when fewer than stop - start remain."""
+    kept = rows.where((F.col("row_no") >= start) & (F.col("row_no") < stop))
+    n = kept.count()
+    if n < stop - start:
+        raise ValueError(f"indexed source has {n} rows in [{start}, {stop}), expected {stop - start}")
+    return kept

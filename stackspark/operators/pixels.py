@@ -115,9 +115,7 @@ def pyramid(images: DataFrame, levels: int) -> DataFrame:
     if levels < 1:
         raise ValueError("levels must be >= 1")
     spread = images.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels))))
-    spread = spread.where(
-        (F.shiftright(F.col("width"), F.col("level")) >= 1) & (F.shiftright(F.col("height"), F.col("level")) >= 1)
-    )
+    spread = spread.where((F.expr("width >> level") >= 1) & (F.expr("height >> level") >= 1))
     out_schema = _replace_fields(
         spread.schema,
         {"width": T.IntegerType(), "height": T.IntegerType(), "pixels": T.ArrayType(T.FloatType())},
