@@ -30,14 +30,23 @@ def list_values(arr: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def dense_rows(arr: pa.Array) -> np.ndarray:
-    """All rows of a list<float> array as one (rows, length) float64 matrix; rows must share a length."""
+    """All rows of a list<float> array as one (rows, length) float64 matrix.
+
+    Non-null rows must share a length.  A null row (a failed read) becomes a row of
+    NaN, so it has no valid pixel and pairs with it get n = 0.
+    """
     starts, lengths, values = list_values(arr)
     if len(lengths) == 0:
         return np.zeros((0, 0))
-    width = int(lengths[0])
-    if np.any(lengths != width):
+    valid = arr.is_valid().to_numpy(zero_copy_only=False) if arr.null_count else np.ones(len(lengths), bool)
+    widths = np.unique(lengths[valid])
+    if len(widths) > 1:
         raise ValueError("images in one comparison group differ in pixel count")
-    return values[starts[:, None] + np.arange(width)[None, :]]
+    width = int(widths[0]) if len(widths) else 0
+    out = np.full((len(lengths), width), np.nan)
+    rows = np.nonzero(valid)[0]
+    out[rows] = values[starts[rows, None] + np.arange(width)[None, :]]
+    return out
 
 
 def float_list_array(rows: list[np.ndarray | None], value_type: pa.DataType = pa.float32()) -> pa.Array:

@@ -53,15 +53,22 @@ def knn_1d(
     if k < 1:
         raise ValueError("k must be at least 1")
     keys = list(keys)
-    # One row per key; AQE broadcasts it once its real size is known.
-    geo = _bucketing(sources, targets, keys)
 
     def bucket_of(x: F.Column) -> F.Column:
         raw = F.floor((x - F.col("_lo")) / F.col("_w")).cast("long")
         return F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)
 
-    src = sources.select(*keys, F.col(source_id).cast("long").alias("_id"), F.col("coord").cast("double").alias("_x"))
-    tgt = targets.select(*keys, F.col("target_id").cast("long").alias("_id"), F.col("position").cast("double").alias("_x"))
+    # A point without a usable coordinate can be neither a neighbour nor a target.
+    src = sources.select(
+        *keys, F.col(source_id).cast("long").alias("_id"), F.col("coord").cast("double").alias("_x")
+    ).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    tgt = targets.select(
+        *keys, F.col("target_id").cast("long").alias("_id"), F.col("position").cast("double").alias("_x")
+    ).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    sources = src.withColumnRenamed("_x", "coord")
+    targets = tgt.withColumnRenamed("_x", "position")
+    # One row per key; AQE broadcasts it once its real size is known.
+    geo = _bucketing(sources, targets, keys)
     # _kind orders targets before sources at an equal coordinate, so p counts sources strictly below.
     points = (
         src.withColumn("_kind", F.lit(1))

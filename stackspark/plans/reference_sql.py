@@ -68,20 +68,27 @@ def _band_stats(source: str, keys: str, band: int, mask_a: str) -> str:
     key_eq = " AND ".join(f"a.{k} = b.{k}" for k in keys.split(", ")) if keys else "TRUE"
     key_sel = ", ".join(f"a.{k}" for k in keys.split(", ")) + ", " if keys else ""
     key_grp = keys + ", " if keys else ""
+    key_sel_p = ", ".join(f"p.{k}" for k in keys.split(", ")) + ", " if keys else ""
+    key_eq_p = " AND ".join(f"s.{k} = p.{k}" for k in keys.split(", ")) if keys else "TRUE"
     return f"""
 pairs AS (
   SELECT {key_sel}a.idx AS i, b.idx AS j, a.pixels AS pa, b.pixels AS pb
   FROM {source} a JOIN {source} b ON {key_eq} AND b.idx > a.idx AND b.idx - a.idx < {band}
 ),
 px AS (SELECT {key_grp}i, j, unnest(pa)::DOUBLE AS a, unnest(pb)::DOUBLE AS b FROM pairs),
-stats AS (
+sums AS (
   SELECT {key_grp}i, j,
          count(*) FILTER (WHERE ok) AS n,
          coalesce(sum(a) FILTER (WHERE ok), 0) AS sa, coalesce(sum(a * a) FILTER (WHERE ok), 0) AS saa,
          coalesce(sum(b) FILTER (WHERE ok), 0) AS sb, coalesce(sum(b * b) FILTER (WHERE ok), 0) AS sbb,
          coalesce(sum(a * b) FILTER (WHERE ok), 0) AS sab
-  FROM (SELECT *, (NOT isnan(b) AND b >= 1e-8 AND {mask_a}) AS ok FROM px)
+  FROM (SELECT *, coalesce(NOT isnan(b) AND b >= 1e-8 AND {mask_a}, FALSE) AS ok FROM px)
   GROUP BY {key_grp}i, j
+),
+stats AS (
+  SELECT {key_sel_p}p.i, p.j, coalesce(s.n, 0) AS n, coalesce(s.sa, 0) AS sa, coalesce(s.saa, 0) AS saa,
+         coalesce(s.sb, 0) AS sb, coalesce(s.sbb, 0) AS sbb, coalesce(s.sab, 0) AS sab
+  FROM pairs p LEFT JOIN sums s ON {key_eq_p} AND s.i = p.i AND s.j = p.j
 )"""
 
 
@@ -311,7 +318,8 @@ WITH {COORDS_CTE}, {_KNN}
 SELECT stack_id, target_id, slice_index, exp(-distance * distance / (2 * {Q.SIGMA} * {Q.SIGMA})) AS weight FROM knn"""
 
 KNN_1D_PRICES = f"""
-WITH src AS (SELECT p_partkey AS source_id, (p_retailprice::DOUBLE - 900.0) * 0.5 AS coord FROM part),
+WITH src AS (SELECT p_partkey AS source_id, (p_retailprice::DOUBLE - 900.0) * 0.5 AS coord FROM part
+             WHERE p_retailprice IS NOT NULL AND NOT isnan(p_retailprice)),
 grid AS (SELECT range AS target_id FROM range(0, (SELECT trunc(max(coord) - min(coord))::BIGINT + 1 FROM src)))
 SELECT target_id, rank::INTEGER AS rank, source_id, distance FROM (
   SELECT g.target_id, s.source_id, abs(s.coord - g.target_id) AS distance,
