@@ -113,18 +113,25 @@ def upsert_images(table: str, batch: DataFrame, stacks: DataFrame, quarantine_di
 
 def upsert_coords(table: str, batch: DataFrame, quarantine_dir: str) -> DataFrame:
     """Merge newly loaded transform lines into the coordinate table at ``table`` (latest load wins)."""
-    spark = batch.sparkSession
     parsed = C.parse_transforms(batch)
     S.write_table(
         parsed.where(F.col("reason").isNotNull()).select("line_id", "stack_id", "slice_index", "line", "reason"),
         quarantine_dir,
         mode="append",
     )
-    fresh = parsed.where(F.col("reason").isNull()).select("stack_id", "slice_index", "coord", "line_id", "loaded_at")
-    stored = read_latest(spark, table)
-    union = fresh if stored is None else stored.select(*fresh.columns).unionByName(fresh)
+    fresh = parsed.where(F.col("reason").isNull()).select(*COORD_STORE_COLUMNS)
+    return merge_coords(table, fresh).select("stack_id", "slice_index", "coord", "line_id")
+
+
+COORD_STORE_COLUMNS = ["stack_id", "slice_index", "coord", "line_id", "loaded_at"]
+
+
+def merge_coords(table: str, fresh: DataFrame) -> DataFrame:
+    """Commit the next version of ``table``: stored rows and ``fresh`` parsed lines, latest load per slice."""
+    stored = read_latest(fresh.sparkSession, table)
+    union = fresh if stored is None else stored.select(*COORD_STORE_COLUMNS).unionByName(fresh)
     merged = V.first_per_key(union, ["stack_id", "slice_index"], [F.col("loaded_at").desc(), F.col("line_id").desc()])
-    return write_next(merged, table).select("stack_id", "slice_index", "coord", "line_id")
+    return write_next(merged, table)
 
 
 # ---------------------------------------------------------------------------
