@@ -33,12 +33,15 @@ def fail_if_any(df: DataFrame, message: str) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's reliable checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table under the session's shared checkpoint folder and read it back.
 
-    Used where one intermediate feeds several branches of a plan: it is computed once,
-    and its lineage is cut, so a lost executor re-reads it instead of recomputing it.
+    Used where one intermediate feeds several branches of a plan: it is computed
+    once, in one job, and its lineage is cut, so a lost executor re-reads the
+    written table instead of recomputing it.  Reading back keeps column pruning
+    and filter pushdown for every consumer.
     """
-    from stackspark.session import checkpoint_root
+    from stackspark.session import new_output_dir
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_output_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

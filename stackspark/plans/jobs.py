@@ -35,7 +35,8 @@ def ingest_images(images: DataFrame, stacks: DataFrame, out_dir: str) -> DataFra
     Writes overwrite their folders, so a rerun on the same input leaves the same tables.
     """
     spark = images.sparkSession
-    checked = materialize(V.with_reason(images, stacks))
+    # The raw table is already columnar: the two outputs scan it twice rather than copying it.
+    checked = V.with_reason(images, stacks)
     clean = V.first_per_key(checked.where(F.col("reason").isNull()), ["image_id"], [F.col("ingested_at").asc()])
     S.write_table(clean.select(*CLEAN_COLUMNS), f"{out_dir}/clean", partition_by=["stack_id"])
     bad = checked.where(F.col("reason").isNotNull()).select("image_id", "stack_id", "reason").dropDuplicates(["image_id"])

@@ -31,7 +31,21 @@ def read_stacks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_images(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "images").select(*IMAGE_COLUMNS)
+    return spread_small_scan(read_table(spark, root, "images").select(*IMAGE_COLUMNS), "image_id")
+
+
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a scan that yields fewer splits than the cluster has cores.
+
+    Pixel work next to the scan (validation, transforms) runs in the scan's tasks, so
+    a table held in one large row group would run on one core.  A large table has
+    far more splits than cores and is returned unchanged (no extra shuffle); filters
+    and column pruning still reach the scan either way.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def read_manifests(spark: SparkSession, root: str) -> DataFrame:
