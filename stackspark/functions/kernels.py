@@ -92,19 +92,21 @@ def to_uint8(values: np.ndarray) -> np.ndarray:
 
 
 def downsample_arrays(
-    widths: np.ndarray, heights: np.ndarray, pixels: pa.Array, level: int
+    widths: np.ndarray, heights: np.ndarray, pixels: pa.Array, level: int | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray | None]]:
-    """Downsample every row of a batch; rows of equal shape are processed together."""
+    """Downsample every row of a batch by its level; rows of equal shape and level are processed together."""
     starts, lengths, values = list_values(pixels)
     n = len(widths)
     out_w = np.zeros(n, dtype=np.int32)
     out_h = np.zeros(n, dtype=np.int32)
     out: list[np.ndarray | None] = [None] * n
     valid = pixels.is_valid().to_numpy(zero_copy_only=False) if n else np.zeros(0, bool)
-    shape_key = widths.astype(np.int64) * 1_000_003 + heights.astype(np.int64)
+    levels = np.broadcast_to(np.asarray(level, dtype=np.int64), (n,))
+    shape_key = (widths.astype(np.int64) * 1_000_003 + heights.astype(np.int64)) * 64 + levels
     for key in np.unique(shape_key[valid]) if n else []:
         rows = np.nonzero((shape_key == key) & valid)[0]
         w, h = int(widths[rows[0]]), int(heights[rows[0]])
+        level = int(levels[rows[0]])
         if np.any(lengths[rows] != w * h):
             raise ValueError("pixel count differs from width*height; validate images first")
         block = values[starts[rows, None] + np.arange(w * h)[None, :]]

@@ -55,15 +55,20 @@ def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
     return max(1, min(band - 1, MAX_BUCKET, fit))
 
 
-def _stats_kernel(band: int, mask: str, key_names: list[str]):
+def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
     def run(key, table):
         idx = table.column("_idx").to_numpy()
+        if band is None:
+            # One key group has one band; the rows carry it.
+            band_here = int(table.column("_band")[0].as_py()) if table.num_rows else 2
+        else:
+            band_here = band
         left = table.column("_left").to_numpy(zero_copy_only=False).astype(bool)
         pixels = kernels.dense_rows(table.column("pixels"))
         li = np.nonzero(left)[0]
         a_idx, b_idx = idx[li], idx
         stats = kernels.block_statistics(pixels[li], pixels, mask)
-        sel = (b_idx[None, :] > a_idx[:, None]) & (b_idx[None, :] - a_idx[:, None] < band)
+        sel = (b_idx[None, :] > a_idx[:, None]) & (b_idx[None, :] - a_idx[:, None] < band_here)
         ii, jj = np.nonzero(sel)
         m = len(ii)
         cols = {name: pa.array([k.as_py()] * m, type=k.type) for name, k in zip(key_names, key)}
@@ -79,7 +84,7 @@ def _stats_kernel(band: int, mask: str, key_names: list[str]):
 
 def pair_statistics(
     images: DataFrame,
-    band: int,
+    band: int | str,
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",
@@ -89,7 +94,9 @@ def pair_statistics(
     """(keys..., i, j, n, sa, saa, sb, sbb, sab) for every in-band pair of ``images``.
 
     ``images`` has one row per (keys, index) with a ``pixels`` array; images compared
-    with each other must have the same pixel count, else the job fails.
+    with each other must have the same pixel count, else the job fails.  ``band`` is a
+    number, or the name of a column holding one band per key group (so many
+    requests with different bands run as one job).
     """
     keys = list(keys)
     key_fields = [images.schema[k] for k in keys]
@@ -98,18 +105,28 @@ def pair_statistics(
         + [T.StructField("i", T.LongType()), T.StructField("j", T.LongType()), T.StructField("n", T.LongType())]
         + [T.StructField(c, T.DoubleType()) for c in STAT_COLUMNS[1:]]
     )
-    base = images.select(*keys, F.col(index).cast("long").alias("_idx"), "pixels")
-    if band <= 1:
+    per_group = isinstance(band, str)
+    extra = [F.col(band).cast("long").alias("_band")] if per_group else []
+    base = images.select(*keys, F.col(index).cast("long").alias("_idx"), "pixels", *extra)
+    if per_group:
+        base = base.where(F.col("_band") > 1)
+    elif band <= 1:
         return images.sparkSession.createDataFrame([], out_schema)
     group_keys = list(keys)
     if tile_len:
-        base = tile(base, tile_len, id_cols=[*keys, "_idx"])
+        base = tile(base, tile_len, id_cols=[*keys, "_idx", *(["_band"] if per_group else [])])
         group_keys.append("chunk_id")
-    width = bucket_for(band, tile_len or WHOLE_IMAGE_HINT, block)
-    depth = reach(band, width)
+    if per_group:
+        fit = max(1, GROUP_BYTES // (8 * 4 * max(1, tile_len or WHOLE_IMAGE_HINT)))
+        cap = min(MAX_BUCKET, fit) if not block else block
+        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(1)), F.lit(cap)) if not block else F.lit(block)
+        depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
+    else:
+        width_i = bucket_for(band, tile_len or WHOLE_IMAGE_HINT, block)
+        width_col, depth_col = F.lit(width_i), F.lit(reach(band, width_i))
     spread = (
-        base.withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-        .withColumn("_g", F.floor(F.col("_idx") / F.lit(width)).cast("long") - F.col("_d"))
+        base.withColumn("_d", F.explode(F.sequence(F.lit(0).cast("long"), depth_col)))
+        .withColumn("_g", F.floor(F.col("_idx") / width_col).cast("long") - F.col("_d"))
         .withColumn("_left", F.col("_d") == 0)
         .drop("_d")
     )
@@ -120,7 +137,8 @@ def pair_statistics(
                                      + out_schema.fields[len(keys):])
     kernel_key_names = group_keys
     stats = spread.groupBy(*kernel_keys).applyInArrow(
-        _stats_kernel(band, mask, kernel_key_names + ["_g"]), schema=_with_g(kernel_schema, len(group_keys))
+        _stats_kernel(None if per_group else band, mask, kernel_key_names + ["_g"]),
+        schema=_with_g(kernel_schema, len(group_keys)),
     ).drop("_g")
     if tile_len:
         stats = stats.groupBy(*keys, "i", "j").agg(
@@ -137,7 +155,7 @@ def _with_g(schema: T.StructType, at: int) -> T.StructType:
 
 def pairwise_ncc(
     images: DataFrame,
-    band: int,
+    band: int | str,
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",

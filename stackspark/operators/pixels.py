@@ -54,13 +54,15 @@ def _batch_columns(batch: pa.RecordBatch, updates: dict[str, pa.Array], names: l
     return pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def downsample(images: DataFrame, level: int, encode: bool = False) -> DataFrame:
+def downsample(images: DataFrame, level: int | str, encode: bool = False) -> DataFrame:
     """Pyramid-downsample ``pixels`` by 2^level (block mean, odd edges cropped, NaN-propagating).
 
-    Updates ``width``, ``height`` and ``pixels``; with ``encode=True`` also adds
-    ``data BINARY``: the 8-bit bytes of the result (NaN -> 0, clamp, round half up).
+    ``level`` is a number, or the name of an integer column giving each row its own
+    level (values 0..62).  Updates ``width``, ``height`` and ``pixels``; with
+    ``encode=True`` also adds ``data BINARY``: the 8-bit bytes of the result
+    (NaN -> 0, clamp, round half up).
     """
-    if level < 0:
+    if isinstance(level, int) and level < 0:
         raise ValueError("level must be >= 0")
     new_types: dict[str, T.DataType] = {
         "width": T.IntegerType(),
@@ -76,7 +78,8 @@ def downsample(images: DataFrame, level: int, encode: bool = False) -> DataFrame
         for batch in batches:
             widths = batch.column("width").to_numpy(zero_copy_only=False)
             heights = batch.column("height").to_numpy(zero_copy_only=False)
-            w, h, rows = kernels.downsample_arrays(widths, heights, batch.column("pixels"), level)
+            lv = level if isinstance(level, int) else batch.column(level).to_numpy(zero_copy_only=False)
+            w, h, rows = kernels.downsample_arrays(widths, heights, batch.column("pixels"), lv)
             updates = {
                 "width": pa.array(w, pa.int32()),
                 "height": pa.array(h, pa.int32()),

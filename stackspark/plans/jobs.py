@@ -440,6 +440,124 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
+def _keyed_by_request(df: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Rows of ``df`` once per request on their stack, with the request id in the ``stack_id`` column.
+
+    The operators group by ``stack_id``; keying rows by request lets all requests of
+    a job type run as one Spark job, each request in its own groups.
+    """
+    ids = broadcast_if_small(reqs.select("stack_id", F.col("request_id").alias("_rid")))
+    return df.join(ids, "stack_id").drop("stack_id").withColumnRenamed("_rid", "stack_id")
+
+
+def _request_params(reqs: DataFrame, *cols: str) -> DataFrame:
+    return broadcast_if_small(reqs.select(F.col("request_id").alias("stack_id"), *cols))
+
+
+def _run_downsample(current: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
+    rows = _keyed_by_request(current.select("stack_id", "slice_index", "width", "height", "pixels"), reqs)
+    rows = rows.join(_request_params(reqs, "level"), "stack_id")
+    small = X.downsample(rows, "level", encode=True)
+    S.write_table(
+        small.select(
+            F.col("stack_id").alias("request_id"),
+            "slice_index",
+            CAT.fill_pattern(F.lit("sec_%05d.png"), F.col("slice_index")).alias("out_path"),
+            "width",
+            "height",
+            "data",
+        ),
+        out,
+        partition_by=["request_id"],
+    )
+    return _written_counts(current.sparkSession, out)
+
+
+def _run_similarity(current: DataFrame, manifests: DataFrame, reqs: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Scores of every similarity request; returns (row counts, accepted request ids)."""
+    spark = current.sparkSession
+    store = current.select("stack_id", "slice_index", "path", "width", "height", "pixels")
+    by_pattern = _keyed_by_request(store.select("stack_id", "slice_index", "path"), reqs.where(~F.col("from_manifest")))
+    latest = CAT.manifest_tokens(CAT.latest_manifests(manifests.join(reqs.select("stack_id").distinct(), "stack_id", "left_semi")))
+    by_manifest = _keyed_by_request(
+        latest.select("stack_id", F.col("position").cast("int").alias("slice_index"), F.col("name").alias("path")),
+        reqs.where(F.col("from_manifest")),
+    )
+    catalog = by_pattern.unionByName(by_manifest)
+    sizes = catalog.groupBy("stack_id").agg(F.count(F.lit(1)).alias("_size"))
+    params = _request_params(reqs, "level", "range_len").join(sizes, "stack_id", "left")
+    accepted = params.where(
+        (F.col("range_len") >= 1) & (F.col("range_len") <= F.coalesce(F.col("_size"), F.lit(0)) - 1)
+    ).select("stack_id", "level", "range_len")
+    pixels = _keyed_by_request(store.select("stack_id", "path", "width", "height", "pixels"), reqs)
+    found = catalog.join(pixels, ["stack_id", "path"]).join(broadcast_if_small(accepted), "stack_id")
+    prepared = X.downsample(X.replace_value(found, 0.0, float("nan")), "level").select(
+        "stack_id", "slice_index", "pixels", "range_len"
+    )
+    scores = N.pairwise_ncc(prepared, "range_len", keys=["stack_id"], index="slice_index")
+    S.write_table(
+        scores.select(F.col("stack_id").alias("request_id"), "i", "j", "n", "ncc"), out, partition_by=["request_id"]
+    )
+    return _written_counts(spark, out), accepted.select(F.col("stack_id").alias("request_id"))
+
+
+def _run_render(current: DataFrame, lines: DataFrame, stacks: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
+    spark = current.sparkSession
+    k_max = reqs.agg(F.max("k")).first()[0]
+    if k_max is None:
+        return _empty_counts(spark)
+    pseudo_stacks = reqs.join(stacks.select("stack_id", "width", "height"), "stack_id").select(
+        F.col("request_id").alias("stack_id"), "width", "height", "scans_per_section"
+    )
+    # Lines are parsed per stack (their ids are unique there), then copied per request.
+    coords = PL.coordinates(lines.join(reqs.select("stack_id").distinct(), "stack_id", "left_semi"))
+    rendered = PL.render(
+        _keyed_by_request(current, reqs),
+        None,
+        pseudo_stacks,
+        int(k_max),
+        k_by_stack=reqs.select(F.col("request_id").alias("stack_id"), "k"),
+        coords=_keyed_by_request(coords, reqs),
+    )
+    encoded = X.encode_uint8(rendered)
+    S.write_table(
+        encoded.select(
+            F.col("stack_id").alias("request_id"),
+            "target_id",
+            CAT.fill_pattern(F.lit("target_%05d.png"), F.col("target_id")).alias("out_path"),
+            "width",
+            "height",
+            "data",
+        ),
+        out,
+        partition_by=["request_id"],
+    )
+    return _written_counts(spark, out)
+
+
+def _empty_counts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "request_id bigint, rows bigint")
+
+
+def _written_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Rows committed per request in a table partitioned by request_id (none when nothing was written)."""
+    if not _has_partitions(spark, out):
+        return _empty_counts(spark)
+    return spark.read.parquet(out).groupBy(F.col("request_id").cast("bigint").alias("request_id")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a committed write at ``path`` produced any ``request_id=`` partition folder."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(base, "_SUCCESS")):
+        return False
+    return any(st.isDirectory() and st.getPath().getName().startswith("request_id=") for st in fs.listStatus(base))
+
+
 def run_requests(
     requests: DataFrame,
     stacks: DataFrame,
@@ -448,50 +566,49 @@ def run_requests(
     lines: DataFrame,
     out_dir: str,
 ) -> DataFrame:
-    """Run every valid request (one Spark job each) and log per request what it wrote.
+    """Run every valid request and log per request what it wrote.
 
-    The request table is control data: only its validated rows (a few fields per
-    request) come to the driver to drive the loop.  Each request's output goes to
-    ``out_dir/request=<id>``; a request whose log row is already committed is
-    skipped on rerun.
+    All requests of one job type run together as one Spark job: rows are keyed by
+    request id (each image copied once per request on its stack), so per-request
+    parameters (level, band, k, scans) are columns, not driver loops.  Outputs go to
+    ``out_dir/run-<n>/<job>/request_id=<id>``; the run log is committed last, and a
+    rerun skips requests that a committed log already lists.
     """
     spark = requests.sparkSession
-    checked = validate_requests(requests, stacks, images)
     log_dir = f"{out_dir}/log"
-    done_ids: set[int] = set()
-    for part in S.committed_parts(spark, log_dir):
-        done_ids.update(r[0] for r in spark.read.parquet(part).select("request_id").collect())
-    for req in checked.orderBy("request_id").collect():
-        rid = int(req["request_id"])
-        if rid in done_ids:
-            continue
-        rows = 0
-        status = "rejected"
-        if req["valid"]:
-            target = f"{out_dir}/request={rid}"
-            if req["job"] == "similarity":
-                try:
-                    scores, _, _ = similarity_scores_job(
-                        images, stacks, manifests, req["stack_id"], bool(req["from_manifest"]), 0, None,
-                        req["level"], req["range_len"], all_present=True,
-                    )
-                except ValueError:
-                    scores = None
-                if scores is not None:
-                    S.write_table(scores, target)
-                    rows = spark.read.parquet(target).count()
-            elif req["job"] == "downsample":
-                _, rows = downsample_stack_job(
-                    images, stacks, req["stack_id"], 0, 2**31 - 1, req["level"], "sec_%05d.png", target
-                )
-            else:
-                _, rows = render_stack_job(
-                    images, lines, stacks, req["stack_id"], req["k"], float(req["scans_per_section"]),
-                    "target_%05d.png", target,
-                )
-            status = "done" if req["job"] != "similarity" or scores is not None else "rejected"
-        log = spark.createDataFrame([(rid, req["job"], status, int(rows))], RUN_LOG_SCHEMA)
-        S.write_table(log, f"{log_dir}/request={rid}")
+    done_parts = S.committed_parts(spark, log_dir)
+    checked = validate_requests(requests, stacks, images)
+    if done_parts:
+        done = spark.read.schema(RUN_LOG_SCHEMA).parquet(*done_parts).select("request_id")
+        checked = checked.join(done, "request_id", "left_anti")
+    # The request table is control data: materialised once, read by every branch.
+    checked = materialize(checked)
+    run = f"{out_dir}/run-{len(done_parts):04d}"
+    valid = checked.where(F.col("valid"))
+    current = V.current_images(images.join(valid.select("stack_id").distinct(), "stack_id", "left_semi"), stacks)
+
+    def of(job: str, *cols: str) -> DataFrame:
+        return valid.where(F.col("job") == job).select("request_id", "stack_id", *cols)
+
+    ds_counts = _run_downsample(current, of("downsample", "level"), f"{run}/downsample")
+    sim_counts, accepted = _run_similarity(
+        current, manifests, of("similarity", "level", "range_len", "from_manifest"), f"{run}/similarity"
+    )
+    render_counts = _run_render(current, lines, stacks, of("render", "k", "scans_per_section"), f"{run}/render")
+    counts = ds_counts.unionByName(sim_counts).unionByName(render_counts)
+    sim_ok = accepted.withColumn("_accepted", F.lit(True))
+    done_now = (
+        checked.join(counts, "request_id", "left")
+        .join(sim_ok, "request_id", "left")
+        .withColumn("_ok", F.col("valid") & ((F.col("job") != "similarity") | F.col("_accepted").isNotNull()))
+    )
+    log = done_now.select(
+        "request_id",
+        "job",
+        F.when(F.col("_ok"), F.lit("done")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(F.col("_ok"), F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_written"),
+    )
+    S.write_table(log, f"{log_dir}/run-{len(done_parts):04d}")
     parts = S.committed_parts(spark, log_dir)
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(*parts).select("request_id", "job", "status", "rows_written")
 

@@ -80,22 +80,34 @@ def grid_of(section_coords: DataFrame) -> DataFrame:
     return C.target_grid(C.bounds(section_coords))
 
 
-def neighbors(section_coords: DataFrame, k: int) -> DataFrame:
-    """k-NN rows (stack_id, target_id, rank, slice_index, distance) over each stack's target grid."""
-    return K.knn_1d(section_coords, grid_of(section_coords), k, keys=["stack_id"], source_id="slice_index")
+def neighbors(section_coords: DataFrame, k: int, k_by_stack: DataFrame | None = None) -> DataFrame:
+    """k-NN rows (stack_id, target_id, rank, slice_index, distance) over each stack's target grid.
+
+    With ``k_by_stack`` (stack_id, k), ``k`` is the largest k and each stack keeps its own first k.
+    """
+    nb = K.knn_1d(section_coords, grid_of(section_coords), k, keys=["stack_id"], source_id="slice_index")
+    if k_by_stack is None:
+        return nb
+    limits = broadcast_if_small(k_by_stack.select("stack_id", F.col("k").alias("_k")))
+    return nb.join(limits, "stack_id").where(F.col("rank") <= F.col("_k")).drop("_k")
 
 
-def weights(section_coords: DataFrame, k: int, sigma: float = 0.5) -> DataFrame:
-    return M.render_weights(neighbors(section_coords, k), sigma)
+def weights(section_coords: DataFrame, k: int, sigma: float = 0.5, k_by_stack: DataFrame | None = None) -> DataFrame:
+    return M.render_weights(neighbors(section_coords, k, k_by_stack), sigma)
 
 
-def render_sources(current: DataFrame, lines: DataFrame, stacks: DataFrame, scans: float | None = None) -> DataFrame:
+def render_sources(
+    current: DataFrame, lines: DataFrame | None, stacks: DataFrame, scans: float | None = None,
+    coords: DataFrame | None = None,
+) -> DataFrame:
     """Section coordinates of the render sources: current images that have a coordinate.
 
-    The origin is the coordinate of the lowest source slice; the scale is ``scans``
-    or the stack's ``scans_per_section``.
+    Coordinates come from parsing ``lines``, or ready-parsed ``coords`` (stack_id,
+    slice_index, coord).  The origin is the coordinate of the lowest source slice;
+    the scale is ``scans`` or the stack's ``scans_per_section``.
     """
-    coords = coordinates(lines)
+    if coords is None:
+        coords = coordinates(lines)
     present = coords.join(current.select("stack_id", "slice_index"), ["stack_id", "slice_index"], "left_semi")
     return C.affine(present, stacks, scans).select("stack_id", "slice_index", "coord")
 
@@ -107,11 +119,13 @@ def render(
     k: int,
     scans: float | None = None,
     sigma: float = 0.5,
+    k_by_stack: DataFrame | None = None,
+    coords: DataFrame | None = None,
 ) -> DataFrame:
     """(stack_id, target_id, width, height, pixels): the k nearest sources merged into each target."""
     current = materialize(current)
-    sources = materialize(render_sources(current, lines, stacks, scans))
-    w = materialize(weights(sources, k, sigma))
+    sources = materialize(render_sources(current, lines, stacks, scans, coords))
+    w = materialize(weights(sources, k, sigma, k_by_stack))
     rows = M.lookup_join(current, w, strict=False)
     merged = M.weighted_merge(rows, keys=["stack_id", "target_id"])
     dims = broadcast_if_small(stacks.select("stack_id", "width", "height"))

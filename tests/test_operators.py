@@ -255,3 +255,26 @@ def test_current_image_prefers_latest_acquisition(spark):
     ).withColumn("acquired_at", F.to_timestamp("acquired_at"))
     got = {r["slice_index"]: r["image_id"] for r in V.current_images(images, stacks).collect()}
     assert got == {0: 11, 1: 13}
+
+
+def test_ncc_band_per_group_equals_separate_runs(spark):
+    rows = [(g, i, [float((i * 5 + p * (g + 3)) % 11 + 1) for p in range(8)]) for g in (1, 2) for i in range(7)]
+    df = spark.createDataFrame(rows, IMG)
+    bands = spark.createDataFrame([(1, 2), (2, 5)], "stack_id long, band int")
+    together = N.pairwise_ncc(df.join(bands, "stack_id"), "band").collect()
+    got = {(r["stack_id"], r["i"], r["j"]): r["ncc"] for r in together}
+    want = {}
+    for g, band in ((1, 2), (2, 5)):
+        for r in N.pairwise_ncc(df.where(F.col("stack_id") == g), band).collect():
+            want[(g, r["i"], r["j"])] = r["ncc"]
+    assert got.keys() == want.keys()
+    for key, v in want.items():
+        assert got[key] == pytest.approx(v, abs=1e-12)
+
+
+def test_downsample_level_per_row(spark):
+    px = [float(v) for v in range(16)]
+    df = spark.createDataFrame([(1, 4, 4, px, 1), (2, 4, 4, px, 2), (3, 4, 4, px, 0)],
+                               "image_id long, width int, height int, pixels array<float>, level int")
+    got = {r["image_id"]: r["pixels"] for r in X.downsample(df, "level").collect()}
+    assert got[1] == [2.5, 4.5, 10.5, 12.5] and got[2] == [7.5] and got[3] == px
