@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from stackspark.operators import validate as V
@@ -119,3 +121,30 @@ def test_transform_upsert_stream_keeps_latest_line(spark):
     bad = spark.read.parquet(f"{out}/bad").select("line_id").distinct().collect()
     assert [r["line_id"] for r in bad] == [3]
     assert spark.read.parquet(f"{out}/bad").where(F.col("line_id") == 3).count() == 1
+
+
+def test_neighbor_ncc_stream_rescores_reacquired_slices(spark):
+    from stackspark.operators import ncc as N
+    from stackspark.streaming import similarity as SS
+
+    out = tempfile.mkdtemp(prefix="ncc-stream-")
+    stacks = spark.createDataFrame([(1, 2, 2, 8)], "stack_id long, width int, height int, bit_depth int")
+    drops = [
+        [_row(1, 1, 0, [1.0, 2.0, 3.0, 4.0], 0, 0, 2, 2), _row(2, 1, 1, [2.0, 1.0, 4.0, 3.0], 0, 0.1, 2, 2)],
+        [_row(3, 1, 2, [4.0, 3.0, 2.0, 1.0], 0, 1, 2, 2), _row(4, 1, 1, [1.0, 2.0, 3.0, 5.0], 2, 1.2, 2, 2)],
+        [_row(5, 1, 1, [9.0, 2.0, 3.0, 5.0], 1, 2, 2, 2)],  # older acquisition arriving last: no change
+    ]
+    for d, rows in enumerate(drops):
+        spark.createDataFrame(rows, IMAGE_SCHEMA).coalesce(1).write.parquet(f"{out}/landing/drop-{d:03d}")
+        stream = spark.readStream.schema(IMAGE_SCHEMA).parquet(f"{out}/landing/*")
+        SI.run_to_end([SS.neighbor_ncc_stream(stream, stacks, f"{out}/state", f"{out}/ckpt", 3)])
+    got = {(r["i"], r["j"]): (r["n"], r["ncc"]) for r in SS.scores(spark, f"{out}/state").collect()}
+    everything = spark.createDataFrame([r for d in drops for r in d], IMAGE_SCHEMA)
+    current = V.current_images(everything, stacks)
+    want = {
+        (r["i"], r["j"]): (r["n"], r["ncc"])
+        for r in N.pairwise_ncc(current.select("stack_id", "slice_index", "pixels"), 3).collect()
+    }
+    assert got.keys() == want.keys() == {(0, 1), (0, 2), (1, 2)}
+    for key, (n, v) in want.items():
+        assert got[key][0] == n and got[key][1] == pytest.approx(v, abs=1e-12)
