@@ -11,8 +11,10 @@ target's insertion point, provided the two sides are ranked right:
 So each target needs the number p of sources below it; then its 2k candidates
 are the ranks ``p .. p+k-1`` in the first order and ``n-p .. n-p+k-1`` in the
 second.  Ranks and p come from one sort of sources and targets together inside
-coordinate buckets plus running totals over the small table of bucket counts;
-candidates are fetched by an equi-join on rank.  No window spans a whole stack.
+range buckets plus running totals over the small table of bucket counts;
+candidates are fetched by an equi-join on rank.  Buckets are contiguous ranges of
+the sorted points chosen by sampling, so no window spans a whole stack, however
+skewed or tied the coordinates are.
 """
 
 from __future__ import annotations
@@ -22,21 +24,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Expected number of points per coordinate bucket.
-BUCKET_POINTS = 2048
+# Range buckets per shuffle partition of the session when ranking points.
+BUCKETS_PER_PARTITION = 4
 
 
-def _bucketing(sources: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: origin and width of the coordinate buckets, sized from the point count and extent."""
-    pts = sources.select(*keys, F.col("coord").alias("_x")).unionByName(
-        targets.select(*keys, F.col("position").alias("_x"))
-    )
-    ext = pts.groupBy(*keys).agg(
-        F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count(F.lit(1)).alias("_npts")
-    )
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("_npts") / F.lit(BUCKET_POINTS)))
-    width = F.greatest((F.col("_hi") - F.col("_lo")) / n_buckets, F.lit(1e-9))
-    return ext.select(*keys, "_lo", width.alias("_w"), n_buckets.cast("long").alias("_nb"))
+def _range_buckets(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Points with ``_b``: the index of a contiguous range of the order (keys, _x, _kind, _id).
+
+    ``repartitionByRange`` samples the data to choose split points, so buckets hold
+    about equal numbers of points whatever the coordinate distribution: an outlier
+    coordinate or a value shared by a large share of all points (the order
+    continues on ``_id`` inside a tie) never lands one whole stack in one task.
+    The partition id of a range partition is its rank among the ranges.
+    """
+    spark = points.sparkSession
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) * BUCKETS_PER_PARTITION)
+    ranged = points.repartitionByRange(n, *keys, "_x", "_kind", "_id")
+    return ranged.withColumn("_b", F.spark_partition_id().cast("long"))
 
 
 def knn_1d(
@@ -54,10 +58,6 @@ def knn_1d(
         raise ValueError("k must be at least 1")
     keys = list(keys)
 
-    def bucket_of(x: F.Column) -> F.Column:
-        raw = F.floor((x - F.col("_lo")) / F.col("_w")).cast("long")
-        return F.least(F.greatest(raw, F.lit(0)), F.col("_nb") - 1)
-
     # A point without a usable coordinate can be neither a neighbour nor a target.
     src = sources.select(
         *keys, F.col(source_id).cast("long").alias("_id"), F.col("coord").cast("double").alias("_x")
@@ -65,18 +65,8 @@ def knn_1d(
     tgt = targets.select(
         *keys, F.col("target_id").cast("long").alias("_id"), F.col("position").cast("double").alias("_x")
     ).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    sources = src.withColumnRenamed("_x", "coord")
-    targets = tgt.withColumnRenamed("_x", "position")
-    # One row per key; AQE broadcasts it once its real size is known.
-    geo = _bucketing(sources, targets, keys)
     # _kind orders targets before sources at an equal coordinate, so p counts sources strictly below.
-    points = (
-        src.withColumn("_kind", F.lit(1))
-        .unionByName(tgt.withColumn("_kind", F.lit(0)))
-        .join(geo, keys)
-        .withColumn("_b", bucket_of(F.col("_x")))
-        .drop("_lo", "_w", "_nb")
-    )
+    points = _range_buckets(src.withColumn("_kind", F.lit(1)).unionByName(tgt.withColumn("_kind", F.lit(0))), keys)
     is_src = (F.col("_kind") == 1).cast("long")
     per_bucket = points.groupBy(*keys, "_b").agg(F.sum(is_src).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -50,3 +50,21 @@ def test_stack_filter_reaches_the_image_scan(spark, small_tables):
     image_scans = [ln for ln in plan.splitlines() if "images.parquet" in ln or ("FileScan" in ln and "stack_id" in ln)]
     assert any("PushedFilters" in ln and "stack_id" in ln for ln in image_scans) or "PushedFilters: [IsNotNull(stack_id), EqualTo(stack_id" in plan
     assert os.path.isdir(small_tables)
+
+
+def test_knn_buckets_stay_balanced_with_outliers_and_ties(spark):
+    from pyspark.sql import functions as F
+
+    # 2,000 points sharing one coordinate, 2,000 spread out and one far outlier, all in one stack
+    pts = spark.range(0, 4001).select(
+        F.lit(1).cast("long").alias("stack_id"),
+        F.col("id").alias("_id"),
+        F.when(F.col("id") < 2000, F.lit(5.0))
+        .when(F.col("id") < 4000, F.col("id").cast("double"))
+        .otherwise(F.lit(1e12))
+        .alias("_x"),
+        F.lit(1).alias("_kind"),
+    )
+    sizes = [r["count"] for r in K._range_buckets(pts, ["stack_id"]).groupBy("_b").count().collect()]
+    assert sum(sizes) == 4001
+    assert max(sizes) < 4001 / 4
