@@ -26,22 +26,44 @@ def _canonical(pixels: F.Column) -> F.Column:
 def exact_duplicates(images: DataFrame) -> DataFrame:
     """Groups of two or more distinct image ids with equal width, height and pixel arrays.
 
-    A 64-bit hash of the canonical pixels groups candidates on light rows first;
-    only ids in a candidate group are compared on their full arrays.
+    Light rows (id, sides, 64-bit hash of the canonical pixels) find candidate
+    groups; the smallest id of a group is its representative, and every other
+    member is compared element by element with the representative's array through
+    an equi-join on the hash (AQE splits a hot hash across tasks), so pixel arrays
+    are never grouped by value.  Members that differ from their representative (a
+    hash collision) are grouped by their full arrays, a path that stays tiny.
     """
     distinct = images.where(F.col("pixels").isNotNull()).select("image_id", "width", "height", "pixels").dropDuplicates(
         ["image_id"]
     )
     canon = distinct.select("image_id", "width", "height", _canonical(F.col("pixels")).alias("_px"))
-    hashed = canon.select("image_id", "width", "height", F.xxhash64("width", "height", "_px").alias("_h"))
-    candidate_hashes = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
-    candidates = canon.withColumn("_h", F.xxhash64("width", "height", "_px")).join(candidate_hashes, "_h", "left_semi")
-    groups = candidates.groupBy("width", "height", "_px").agg(
+    canon = canon.withColumn("_h", F.xxhash64("width", "height", "_px"))
+    heads = (
+        canon.groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("image_id").alias("_rep"))
+        .where(F.col("_n") > 1)
+        .select("_h", "_rep")
+    )
+    members = canon.join(heads, "_h")
+    rep_px = members.where(F.col("image_id") == F.col("_rep")).select(
+        "_h", F.col("width").alias("_rw"), F.col("height").alias("_rh"), F.col("_px").alias("_rpx")
+    )
+    compared = members.join(rep_px, "_h").withColumn(
+        "_same", (F.col("width") == F.col("_rw")) & (F.col("height") == F.col("_rh")) & (F.col("_px") == F.col("_rpx"))
+    )
+    matched = compared.where(F.col("_same")).select(F.col("_rep").alias("_group"), "image_id")
+    by_rep = matched.groupBy("_group").agg(
         F.min("image_id").alias("first_id"),
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list("image_id")).alias("image_ids"),
     )
-    return groups.where(F.col("n") >= 2).select("first_id", "n", "image_ids")
+    odd = compared.where(~F.col("_same")).groupBy("width", "height", "_px").agg(
+        F.min("image_id").alias("first_id"),
+        F.count(F.lit(1)).alias("n"),
+        F.array_sort(F.collect_list("image_id")).alias("image_ids"),
+    )
+    groups = by_rep.select("first_id", "n", "image_ids").unionByName(odd.select("first_id", "n", "image_ids"))
+    return groups.where(F.col("n") >= 2)
 
 
 def stack_inventory(images: DataFrame, stacks: DataFrame) -> DataFrame:

@@ -410,6 +410,15 @@ p AS (SELECT count(*) AS c FROM n, range(0, n.n) a(i), range(0, n.n) b(j) WHERE
 SELECT c::BIGINT AS cartesian_count, c::BIGINT AS lookup_count FROM p"""
 
 
+EXACT_DUPLICATE_IMAGES = """
+WITH d AS (SELECT DISTINCT image_id, width, height, pixels FROM images WHERE pixels IS NOT NULL),
+c AS (SELECT image_id, width, height,
+             list_transform(pixels, lambda v: CASE WHEN isnan(v) THEN 'NaN'::FLOAT WHEN v = 0 THEN 0.0::FLOAT ELSE v END) AS px
+      FROM d)
+SELECT min(image_id) AS first_id, count(*)::BIGINT AS n, list_sort(list(image_id)) AS image_ids
+FROM c GROUP BY width, height, px HAVING count(*) >= 2"""
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -459,4 +468,5 @@ def all_sql() -> dict[str, str]:
         "similarity_matrix": SIMILARITY_MATRIX,
         "load_images_pattern": LOAD_IMAGES_PATTERN,
         "pair_selection_counts": PAIR_SELECTION_COUNTS,
+        "exact_duplicate_images": EXACT_DUPLICATE_IMAGES,
     }

@@ -278,3 +278,24 @@ def test_downsample_level_per_row(spark):
                                "image_id long, width int, height int, pixels array<float>, level int")
     got = {r["image_id"]: r["pixels"] for r in X.downsample(df, "level").collect()}
     assert got[1] == [2.5, 4.5, 10.5, 12.5] and got[2] == [7.5] and got[3] == px
+
+
+def test_exact_duplicates_compare_whole_arrays(spark):
+    from stackspark.operators import quality as Q
+
+    nan = float("nan")
+    rows = [
+        (1, 2, 1, [1.0, nan]),
+        (2, 2, 1, [1.0, nan]),
+        (3, 1, 2, [1.0, nan]),  # same values, other shape
+        (4, 2, 1, [0.0, 5.0]),
+        (5, 2, 1, [-0.0, 5.0]),
+        (5, 2, 1, [-0.0, 5.0]),  # re-delivery counts once
+        (6, 2, 1, [0.0, 5.0]),
+        (7, 2, 1, None),
+        (8, 2, 1, None),
+        (9, 2, 1, [9.0, 9.0]),
+    ]
+    df = spark.createDataFrame(rows, "image_id long, width int, height int, pixels array<float>")
+    got = sorted((r["first_id"], r["n"], list(r["image_ids"])) for r in Q.exact_duplicates(df).collect())
+    assert got == [(1, 2, [1, 2]), (4, 3, [4, 5, 6])]
