@@ -65,29 +65,54 @@ def ingest_manifests(manifests: DataFrame, out_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Versioned tables for merges
+# Merge tables, partitioned by stack
 # ---------------------------------------------------------------------------
 
+IMAGE_STORE_COLUMNS = ["stack_id", "slice_index", "image_id", "path", "width", "height", "pixels", "acquired_at"]
+IMAGE_STORE_SCHEMA = (
+    "slice_index INT, image_id BIGINT, path STRING, width INT, height INT, pixels ARRAY<FLOAT>, "
+    "acquired_at TIMESTAMP, stack_id BIGINT"
+)
+COORD_STORE_COLUMNS = ["stack_id", "slice_index", "coord", "line_id", "loaded_at"]
+COORD_STORE_SCHEMA = "slice_index INT, coord DOUBLE, line_id BIGINT, loaded_at TIMESTAMP, stack_id BIGINT"
+
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
-    return [p for p in S.committed_parts(spark, table) if p.rsplit("/", 1)[-1].startswith("v=")]
+def _has_success(spark: SparkSession, path: str) -> bool:
+    """Whether a write job committed at ``path`` (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_latest(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _versions(spark, table)
-    if not versions:
+def read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
+    """A merge table (Parquet, partitioned by stack_id), or None before its first merge."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return None
-    latest = max(versions, key=lambda p: int(p.rsplit("=", 1)[-1]))
-    return spark.read.parquet(latest)
+    return spark.read.schema(schema).parquet(table)
 
 
-def write_next(df: DataFrame, table: str) -> DataFrame:
-    """Commit ``df`` as the next version of ``table``; readers always see a whole committed version."""
-    spark = df.sparkSession
-    versions = _versions(spark, table)
-    nxt = 1 + max([int(p.rsplit("=", 1)[-1]) for p in versions], default=0)
-    S.write_table(df, f"{table}/v={nxt}")
-    return spark.read.parquet(f"{table}/v={nxt}")
+def merge_by_stack(table: str, incoming: DataFrame, schema: str, order: list[F.Column]) -> DataFrame:
+    """Merge ``incoming`` rows into ``table``: per (stack_id, slice_index) the first row under ``order`` wins.
+
+    Only the stacks present in ``incoming`` are read and rewritten (dynamic partition
+    overwrite), so a merge costs the touched stacks, not the whole table.  The merged
+    stacks are staged under the checkpoint folder first, because the table is both
+    read and rewritten.  Merging the same rows again changes nothing.
+    """
+    spark = incoming.sparkSession
+    columns = list(incoming.columns)
+    stored = read_merged(spark, table, schema)
+    if stored is None:
+        union = incoming
+    else:
+        touched = incoming.select("stack_id").distinct()
+        union = stored.join(touched, "stack_id", "left_semi").select(*columns).unionByName(incoming)
+    staged = materialize(V.first_per_key(union, ["stack_id", "slice_index"], order))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stack_id").parquet(table)
+    return spark.read.schema(schema).parquet(table).select(*columns)
 
 
 def upsert_images(table: str, batch: DataFrame, stacks: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -97,19 +122,14 @@ def upsert_images(table: str, batch: DataFrame, stacks: DataFrame, quarantine_di
     (NULL oldest) wins, tie highest image_id, so an older re-delivery never
     replaces a newer row and replaying a batch changes nothing.
     """
-    spark = batch.sparkSession
     checked = V.with_reason(batch, stacks)
     S.write_table(
         checked.where(F.col("reason").isNotNull()).select("image_id", "stack_id", "reason").dropDuplicates(["image_id"]),
         quarantine_dir,
         mode="append",
     )
-    cols = ["stack_id", "slice_index", "image_id", "path", "width", "height", "pixels", "acquired_at"]
-    incoming = checked.where(F.col("reason").isNull()).select(*cols)
-    stored = read_latest(spark, table)
-    union = incoming if stored is None else stored.select(*cols).unionByName(incoming)
-    merged = V.first_per_key(union, ["stack_id", "slice_index"], V.latest_first())
-    return write_next(merged, table).select(*cols)
+    incoming = checked.where(F.col("reason").isNull()).select(*IMAGE_STORE_COLUMNS)
+    return merge_by_stack(table, incoming, IMAGE_STORE_SCHEMA, V.latest_first())
 
 
 def upsert_coords(table: str, batch: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -124,15 +144,9 @@ def upsert_coords(table: str, batch: DataFrame, quarantine_dir: str) -> DataFram
     return merge_coords(table, fresh).select("stack_id", "slice_index", "coord", "line_id")
 
 
-COORD_STORE_COLUMNS = ["stack_id", "slice_index", "coord", "line_id", "loaded_at"]
-
-
 def merge_coords(table: str, fresh: DataFrame) -> DataFrame:
-    """Commit the next version of ``table``: stored rows and ``fresh`` parsed lines, latest load per slice."""
-    stored = read_latest(fresh.sparkSession, table)
-    union = fresh if stored is None else stored.select(*COORD_STORE_COLUMNS).unionByName(fresh)
-    merged = V.first_per_key(union, ["stack_id", "slice_index"], [F.col("loaded_at").desc(), F.col("line_id").desc()])
-    return write_next(merged, table)
+    """Merge parsed lines into the coordinate table: latest load per slice, tie highest line_id."""
+    return merge_by_stack(table, fresh, COORD_STORE_SCHEMA, [F.col("loaded_at").desc(), F.col("line_id").desc()])
 
 
 # ---------------------------------------------------------------------------

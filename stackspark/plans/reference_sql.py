@@ -419,6 +419,15 @@ SELECT min(image_id) AS first_id, count(*)::BIGINT AS n, list_sort(list(image_id
 FROM c GROUP BY width, height, px HAVING count(*) >= 2"""
 
 
+# After merging all rows in two loads (and replaying the second), the table holds the current images.
+UPSERT_IMAGES = f"""
+WITH {CURRENT_CTE}
+SELECT stack_id, slice_index, image_id, path, width, height, pixels, acquired_at FROM cur"""
+
+# After merging all lines in two loads (and replaying the second), the table holds the parsed coordinates.
+UPSERT_COORDS = INGEST_TRANSFORMS
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -469,4 +478,6 @@ def all_sql() -> dict[str, str]:
         "load_images_pattern": LOAD_IMAGES_PATTERN,
         "pair_selection_counts": PAIR_SELECTION_COUNTS,
         "exact_duplicate_images": EXACT_DUPLICATE_IMAGES,
+        "upsert_images": UPSERT_IMAGES,
+        "upsert_coords": UPSERT_COORDS,
     }

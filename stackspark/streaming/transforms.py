@@ -3,7 +3,7 @@
 Each micro-batch is parsed; unparsable lines go to the quarantine under a folder
 named by the batch id (overwritten when Spark replays that batch after a
 failure, so a replay adds nothing twice), and the parsed lines are merged into
-the versioned coordinate table: per slice the latest ``loaded_at`` (tie highest
+the coordinate table (partitioned by stack, only touched stacks rewritten): per slice the latest ``loaded_at`` (tie highest
 ``line_id``) wins, which makes the merge idempotent.  The query's checkpoint
 records which batches are done, so a restart resumes after the last one.
 """
@@ -46,5 +46,5 @@ def transform_upsert_stream(
 
 def read_coords(spark, table: str) -> DataFrame | None:
     """The latest committed version of the coordinate table, as (stack_id, slice_index, coord, line_id)."""
-    stored = J.read_latest(spark, table)
+    stored = J.read_merged(spark, table, J.COORD_STORE_SCHEMA)
     return None if stored is None else stored.select("stack_id", "slice_index", "coord", "line_id")
