@@ -79,20 +79,22 @@ def knn_1d(
     )
     ranked_in = points.join(offsets, [*keys, "_b"])
     asc = Window.partitionBy(*keys, "_b").orderBy("_x", "_kind", "_id").rowsBetween(Window.unboundedPreceding, 0)
-    # Sources with equal coordinate in (coord asc, id desc) order, used for the left-side rank.
-    asc_rev = Window.partitionBy(*keys, "_b").orderBy("_x", F.col("_kind"), F.col("_id").desc()).rowsBetween(
-        Window.unboundedPreceding, 0
+    ranked = ranked_in.withColumn("_below", F.col("_off") + F.sum(is_src).over(asc) - is_src)
+    # Left-side rank (coord desc, id asc) = n - lo - size + (below - lo), where lo and size
+    # describe the run of sources sharing the coordinate.  A run may span buckets, so
+    # it is summarised per bucket first and then per coordinate (small tables only).
+    src_rows = ranked.where(F.col("_kind") == 1)
+    per_bucket_x = src_rows.groupBy(*keys, "_b", "_x").agg(
+        F.min("_below").alias("_lo_b"), F.count(F.lit(1)).alias("_size_b")
     )
-    ranked = ranked_in.withColumn("_below", F.col("_off") + F.sum(is_src).over(asc) - is_src).withColumn(
-        "_below_rev", F.col("_off") + F.sum(is_src).over(asc_rev) - is_src
-    )
-    # First order rank of a source: sources before it in (coord asc, id asc).
-    sources_ranked = ranked.where(F.col("_kind") == 1).select(
+    per_x = per_bucket_x.groupBy(*keys, "_x").agg(F.min("_lo_b").alias("_lo"), F.sum("_size_b").alias("_size"))
+    runs = per_bucket_x.join(per_x, [*keys, "_x"]).select(*keys, "_b", "_x", "_lo", "_size")
+    sources_ranked = src_rows.join(runs, [*keys, "_b", "_x"]).select(
         *keys,
         F.col("_id").alias("_sid"),
         F.col("_x").alias("_sx"),
         F.col("_below").alias("_r1"),
-        (F.col("_n") - 1 - F.col("_below_rev")).alias("_r2"),
+        (F.col("_n") - F.col("_lo") - F.col("_size") + F.col("_below") - F.col("_lo")).alias("_r2"),
     )
     tg = ranked.where(F.col("_kind") == 0).select(
         *keys, F.col("_id").alias("target_id"), F.col("_x").alias("_tx"), F.col("_below").alias("_p"), "_n"

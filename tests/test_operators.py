@@ -299,3 +299,9 @@ def test_exact_duplicates_compare_whole_arrays(spark):
     df = spark.createDataFrame(rows, "image_id long, width int, height int, pixels array<float>")
     got = sorted((r["first_id"], r["n"], list(r["image_ids"])) for r in Q.exact_duplicates(df).collect())
     assert got == [(1, 2, [1, 2]), (4, 3, [4, 5, 6])]
+
+
+def test_knn_long_tie_runs_spanning_buckets(spark):
+    # 100 sources on one coordinate are split over several range buckets
+    assert _knn(spark, [0.0] * 100, [1, -1], 3) == {0: [0, 1, 2], 1: [0, 1, 2]}
+    assert _knn(spark, [0.0, 0.0], [1], 1)[0] == [0]

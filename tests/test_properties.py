@@ -10,7 +10,7 @@ from stackspark.operators import knn as K
 from stackspark.operators import ncc as N
 from stackspark.operators import pairs as P
 
-SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
