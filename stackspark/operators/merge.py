@@ -1,9 +1,11 @@
 """Render weights and Gaussian-weighted merging of source images into target images.
 
 The weighted sum per target pixel is an additive aggregate: ``wsum[p] = sum(w*v)``
-and ``wtot[p] = sum(w)`` over contributions whose pixel is > 0 and not NaN.  The
-grouped Arrow function folds the rows of a target batch by batch (iterator form),
-so memory stays at one accumulator plus one batch whatever the group size.
+and ``wtot[p] = sum(w)`` over contributions whose pixel is > 0 and not NaN.  Rows
+are hash-partitioned by target and sorted within partitions (the shuffle a grouped
+aggregation does), then one Arrow function per partition folds the contiguous rows
+of each target, carrying a target's accumulator across batches: memory stays at one
+accumulator plus one batch whatever the group size, with one Python call per batch.
 """
 
 
@@ -82,42 +84,84 @@ def lookup_join(
     return joined.select(*keys, "target_id", "slice_index", "weight", "pixels")
 
 
-def _fold_kernel(key_names: list[str], normalise: bool):
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wsum = wtot = None
+def _finish(keys: list, wsum: np.ndarray, wtot: np.ndarray, normalise: bool) -> tuple:
+    if not normalise:
+        return (*keys, wsum, wtot)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        val = np.where(wtot > 0, wsum / np.where(wtot > 0, wtot, 1.0), np.nan)
+    return (*keys, val.astype(np.float32), wtot <= 0)
+
+
+def _out_batch(done: list[tuple], key_types: list[pa.DataType], key_names: list[str], normalise: bool) -> pa.RecordBatch:
+    cols = {name: pa.array([d[i] for d in done], type=t) for i, (name, t) in enumerate(zip(key_names, key_types))}
+    nk = len(key_names)
+    if normalise:
+        flat = np.concatenate([d[nk] for d in done]) if done else np.zeros(0, np.float32)
+        mask = np.concatenate([d[nk + 1] for d in done]) if done else np.zeros(0, bool)
+        offsets = np.zeros(len(done) + 1, np.int32)
+        np.cumsum([len(d[nk]) for d in done], out=offsets[1:])
+        cols["pixels"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float32(), mask=mask))
+    else:
+        for j, name in enumerate(("wsum", "wtot")):
+            flat = np.concatenate([d[nk + j] for d in done]) if done else np.zeros(0)
+            offsets = np.zeros(len(done) + 1, np.int32)
+            np.cumsum([len(d[nk + j]) for d in done], out=offsets[1:])
+            cols[name] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, pa.float64()))
+    return pa.RecordBatch.from_pydict(cols)
+
+
+def _fold_sorted(key_names: list[str], key_types: list[pa.DataType], normalise: bool):
+    """Fold key-sorted rows of a partition into one (sum, weight) accumulator per key.
+
+    Rows of one key are contiguous; a key may continue into the next Arrow batch, so
+    its accumulator is carried over.  Memory is one batch plus one accumulator.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry_key, carry = None, None
         for batch in batches:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            pix = kernels.dense_rows(batch.column("pixels"))
+            keys = list(zip(*[batch.column(k).to_pylist() for k in key_names]))
+            starts, lengths, values = kernels.list_values(batch.column("pixels"))
             w = batch.column("weight").to_numpy(zero_copy_only=False).astype(np.float64)
-            with np.errstate(invalid="ignore"):
-                ok = ~np.isnan(pix) & (pix > 0)
-            contrib = np.where(ok, pix, 0.0) * w[:, None]
-            weight = ok * w[:, None]
-            bs, bt = contrib.sum(axis=0), weight.sum(axis=0)
-            if wsum is None:
-                wsum, wtot = bs, bt
-            else:
-                if len(bs) != len(wsum):
+            bounds = [0] + [i for i in range(1, n) if keys[i] != keys[i - 1]] + [n]
+            done = []
+            for a, b in zip(bounds[:-1], bounds[1:]):
+                length = int(lengths[a])
+                if np.any(lengths[a:b] != length):
                     raise ValueError("images merged into one target differ in pixel count")
-                wsum, wtot = wsum + bs, wtot + bt
-        if wsum is None:
-            return
-        cols = {name: pa.array([k.as_py()], type=k.type) for name, k in zip(key_names, key)}
-        if normalise:
-            with np.errstate(invalid="ignore", divide="ignore"):
-                val = np.where(wtot > 0, wsum / np.where(wtot > 0, wtot, 1.0), np.nan)
-            mask = np.asarray(wtot <= 0)
-            values = pa.array(val.astype(np.float32), pa.float32(), mask=mask)
-            cols["pixels"] = pa.ListArray.from_arrays(pa.array([0, len(val)], pa.int32()), values)
-        else:
-            cols["wsum"] = pa.array([wsum], pa.list_(pa.float64()))
-            cols["wtot"] = pa.array([wtot], pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_pydict(cols)
+                pix = values[starts[a:b, None] + np.arange(length)[None, :]]
+                with np.errstate(invalid="ignore"):
+                    ok = ~np.isnan(pix) & (pix > 0)
+                ww = w[a:b, None]
+                acc = ((np.where(ok, pix, 0.0) * ww).sum(axis=0), (ok * ww).sum(axis=0))
+                if carry is not None and keys[a] == carry_key:
+                    if len(carry[0]) != length:
+                        raise ValueError("images merged into one target differ in pixel count")
+                    acc = (carry[0] + acc[0], carry[1] + acc[1])
+                elif carry is not None:
+                    done.append(_finish(list(carry_key), *carry, normalise))
+                carry_key, carry = keys[a], acc
+            if done:
+                yield _out_batch(done, key_types, key_names, normalise)
+        if carry is not None:
+            yield _out_batch([_finish(list(carry_key), *carry, normalise)], key_types, key_names, normalise)
 
     return run
 
 
+def _fold(rows: DataFrame, keys: list[str], schema: T.StructType, normalise: bool) -> DataFrame:
+    data = rows.select(*keys, "weight", "pixels").where(F.col("pixels").isNotNull())
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = data.repartition(parts, *keys).sortWithinPartitions(*keys)
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    key_types = [to_arrow_type(rows.schema[k].dataType) for k in keys]
+    return ordered.mapInArrow(_fold_sorted(keys, key_types, normalise), schema)
+
+
 def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
     return [T.StructField(k, df.schema[k].dataType) for k in keys]
 
@@ -129,8 +173,7 @@ def weighted_sums(rows: DataFrame, keys: Sequence[str] = ("stack_id", "target_id
         _key_fields(rows, keys)
         + [T.StructField("wsum", T.ArrayType(T.DoubleType())), T.StructField("wtot", T.ArrayType(T.DoubleType()))]
     )
-    data = rows.select(*keys, "weight", "pixels")
-    return data.groupBy(*keys).applyInArrow(_fold_kernel(keys, normalise=False), schema)
+    return _fold(rows, keys, schema, normalise=False)
 
 
 def weighted_merge(rows: DataFrame, keys: Sequence[str] = ("stack_id", "target_id")) -> DataFrame:
@@ -140,5 +183,4 @@ def weighted_merge(rows: DataFrame, keys: Sequence[str] = ("stack_id", "target_i
     """
     keys = list(keys)
     schema = T.StructType(_key_fields(rows, keys) + [T.StructField("pixels", T.ArrayType(T.FloatType()))])
-    data = rows.select(*keys, "weight", "pixels")
-    return data.groupBy(*keys).applyInArrow(_fold_kernel(keys, normalise=True), schema)
+    return _fold(rows, keys, schema, normalise=True)

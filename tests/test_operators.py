@@ -305,3 +305,19 @@ def test_knn_long_tie_runs_spanning_buckets(spark):
     # 100 sources on one coordinate are split over several range buckets
     assert _knn(spark, [0.0] * 100, [1, -1], 3) == {0: [0, 1, 2], 1: [0, 1, 2]}
     assert _knn(spark, [0.0, 0.0], [1], 1)[0] == [0]
+
+
+def test_weighted_merge_carries_a_target_across_arrow_batches(spark):
+    rows = [(1, t, float(i + 1), [float(i + t), float(2 * i + 1)]) for t in range(3) for i in range(5)]
+    df = spark.createDataFrame(rows, "stack_id long, target_id long, weight double, pixels array<float>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = {r["target_id"]: r["pixels"] for r in M.weighted_merge(df.repartition(1)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for t in range(3):
+        contrib = [(w, p) for (_, tt, w, p) in rows if tt == t]
+        for px in range(2):
+            pairs = [(w, p[px]) for w, p in contrib if p[px] > 0]
+            want = sum(w * v for w, v in pairs) / sum(w for w, _ in pairs)
+            assert got[t][px] == pytest.approx(want, rel=1e-6)
