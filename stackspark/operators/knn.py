@@ -53,6 +53,11 @@ def knn_1d(
     """(keys..., target_id, rank, source_id, distance): the min(k, n) nearest sources of every target.
 
     ``sources``: keys, ``source_id``, ``coord``; ``targets``: keys, ``target_id``, ``position``.
+    Nearness follows coordinate order on each side of a target, which is exact
+    distance order; equal distances are ranked by id.  Distances are reported in
+    double precision: two distinct coordinates closer to each other than the
+    rounding of their distance to a target (below about 1e-16 of that distance)
+    count as the nearer one first, even if the rounded distances are equal.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

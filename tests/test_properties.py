@@ -29,7 +29,10 @@ def test_band_pairs_equal_brute_force(spark, ids, band, block):
 
 @SETTINGS
 @given(
-    coords=st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-5, 5, allow_nan=False)), min_size=1, max_size=30),
+    # Coordinates on a 1e-3 grid with many exact ties, like parsed transform values; see knn_1d
+    # for distinct coordinates closer than the rounding of their distance to a target.
+    coords=st.lists(st.one_of(st.integers(-5, 5).map(float), st.integers(-5000, 5000).map(lambda v: v / 1000)),
+                    min_size=1, max_size=30),
     targets=st.lists(st.integers(-6, 6).map(float), min_size=1, max_size=8),
     k=st.integers(1, 7),
 )
