@@ -36,10 +36,28 @@ def prepared_for_similarity(current: DataFrame, level: int = 0, zero_to_nan: boo
     return out
 
 
-def ncc_scores(current: DataFrame, band: int, level: int = 0, zero_to_nan: bool = True, mask: str = "b") -> DataFrame:
+# Largest image (in pixels) compared whole; larger images are compared chunk by chunk.
+WHOLE_IMAGE_MAX = 65536
+
+
+def tile_length_for(images: DataFrame) -> int | None:
+    """Chunk length for NCC over ``images``: None (whole images) when no image exceeds WHOLE_IMAGE_MAX pixels.
+
+    Reads only the width and height columns.  Whole images skip the per-chunk sum
+    of statistics (a shuffle of six numbers per pair); chunks keep the memory of one
+    comparison group bounded however large the images are.
+    """
+    biggest = images.agg(F.max(F.col("width").cast("long") * F.col("height"))).first()[0]
+    return None if biggest is None or biggest <= WHOLE_IMAGE_MAX else WHOLE_IMAGE_MAX
+
+
+def ncc_scores(
+    current: DataFrame, band: int, level: int = 0, zero_to_nan: bool = True, mask: str = "b",
+    tile_len: int | None = None,
+) -> DataFrame:
     """(stack_id, i, j, n, ncc) per stack for the in-band pairs of present slices."""
     prepared = prepared_for_similarity(current, level, zero_to_nan)
-    scores = N.pairwise_ncc(prepared, band, keys=["stack_id"], index="slice_index", mask=mask)
+    scores = N.pairwise_ncc(prepared, band, keys=["stack_id"], index="slice_index", mask=mask, tile_len=tile_len)
     return scores.select("stack_id", F.col("i").cast("int"), F.col("j").cast("int"), "n", "ncc")
 
 

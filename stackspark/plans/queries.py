@@ -297,7 +297,8 @@ def _hot_prepared(spark, root):
 
 
 def pairwise_ncc(spark: SparkSession, root: str) -> DataFrame:
-    s = N.pairwise_ncc(_hot_prepared(spark, root), BAND)
+    tiles = PL.tile_length_for(_images(spark, root).where(F.col("stack_id") == HOT_STACK))
+    s = N.pairwise_ncc(_hot_prepared(spark, root), BAND, tile_len=tiles)
     return s.select(F.col("i").cast("int"), F.col("j").cast("int"), "n", "ncc")
 
 
@@ -335,7 +336,7 @@ def ncc_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ncc_all_stacks(spark: SparkSession, root: str) -> DataFrame:
-    return PL.ncc_scores(_current(spark, root), BAND, level=0)
+    return PL.ncc_scores(_current(spark, root), BAND, level=0, tile_len=PL.tile_length_for(_images(spark, root)))
 
 
 def neighbor_similarity_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -347,16 +348,19 @@ def slice_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_matches(spark: SparkSession, root: str) -> DataFrame:
-    return Q.best_matches(PL.ncc_scores(_current(spark, root), BAND), BEST_K)
+    tiles = PL.tile_length_for(_images(spark, root))
+    return Q.best_matches(PL.ncc_scores(_current(spark, root), BAND, tile_len=tiles), BEST_K)
 
 
 def similarity_decay(spark: SparkSession, root: str) -> DataFrame:
-    return Q.similarity_decay(PL.ncc_scores(_current(spark, root), BAND))
+    tiles = PL.tile_length_for(_images(spark, root))
+    return Q.similarity_decay(PL.ncc_scores(_current(spark, root), BAND, tile_len=tiles))
 
 
 def stack_similarity_report(spark: SparkSession, root: str) -> DataFrame:
     cur = materialize(_current(spark, root).select("stack_id", "slice_index", "width", "height", "pixels"))
-    return Q.similarity_report(cur, PL.ncc_scores(cur, BAND), PL.next_slice_scores(cur), BAND)
+    scores = PL.ncc_scores(cur, BAND, tile_len=PL.tile_length_for(_images(spark, root)))
+    return Q.similarity_report(cur, scores, PL.next_slice_scores(cur), BAND)
 
 
 def similarity_scores_job(spark: SparkSession, root: str) -> DataFrame:

@@ -321,3 +321,12 @@ def test_weighted_merge_carries_a_target_across_arrow_batches(spark):
             pairs = [(w, p[px]) for w, p in contrib if p[px] > 0]
             want = sum(w * v for w, v in pairs) / sum(w for w, _ in pairs)
             assert got[t][px] == pytest.approx(want, rel=1e-6)
+
+
+def test_large_images_are_compared_in_chunks(spark):
+    from stackspark.plans import pipelines as PL
+
+    small = spark.createDataFrame([(4, 4)], "width int, height int")
+    large = spark.createDataFrame([(4, 4), (300, 300)], "width int, height int")
+    assert PL.tile_length_for(small) is None
+    assert PL.tile_length_for(large) == PL.WHOLE_IMAGE_MAX
