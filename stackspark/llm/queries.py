@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackspark.llm import bpe, mixing, quality_rules, sharding, text, toxicity
+from stackspark.llm import bpe, jaccard_join, mixing, quality_rules, sharding, text, toxicity
 from stackspark.sources.tables import read_table
 
 SHARDS = 40
@@ -61,3 +61,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(sample["text"].tolist(), sample["toxic"].to_numpy())
     scored = toxicity.score(docs, F.col("text"), {"doc_id": F.col("doc_id"), "held_out": held_out}, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of all documents linked by 90 % of their three-word shingles."""
+    return jaccard_join.similar(read_table(spark, root, "documents"), F.col("doc_id"), F.col("text"), width=3, percent=90)
