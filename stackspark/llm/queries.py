@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackspark.llm import bpe, jaccard_join, mixing, quality_rules, sharding, text, toxicity
+from stackspark.llm import bpe, jaccard_join, mixing, quality_rules, repeated_strings, sharding, text, toxicity
 from stackspark.sources.tables import read_table
 
 SHARDS = 40
@@ -66,3 +66,11 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of all documents linked by 90 % of their three-word shingles."""
     return jaccard_join.similar(read_table(spark, root, "documents"), F.col("doc_id"), F.col("text"), width=3, percent=90)
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    cut = repeated_strings.remove_repeats(read_table(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
