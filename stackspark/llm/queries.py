@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackspark.llm import bpe, jaccard_join, mixing, quality_rules, repeated_strings, sharding, text, toxicity
+from stackspark.llm import bpe, jaccard_join, language_model, licenses, mixing, quality_rules, repeated_strings, sharding, text, toxicity
 from stackspark.sources.tables import read_table
 
 SHARDS = 40
@@ -74,3 +74,17 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """How much better a model of good documents predicts each document than a model of all documents does."""
+    docs = read_table(spark, root, "documents")
+    good = read_table(spark, root, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    marked = docs.select("doc_id", "text").join(good.withColumn("good", F.lit(True)), "doc_id", "left")
+    target = F.coalesce("good", F.lit(False))
+    return language_model.score(marked, F.col("text"), target, {"doc_id": F.col("doc_id")}, language_model.train(marked, F.col("text"), target))
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their place and their differences from the usual wording."""
+    return licenses.scan(read_table(spark, root, "documents"), F.col("text"), {"doc_id": F.col("doc_id")}, licenses.NOTICES)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stackspark.llm.arrow import map_texts
 from stackspark.llm.hashing import Spans, mixed, sliding_min
@@ -120,18 +121,22 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[in
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(x) for x in joined]
 
 
-def remove_repeats(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: dict[str, Column] | None = None) -> DataFrame:
     """Remove from each text every byte covered by a LENGTH-byte string that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or in the same one before.  Strings are judged
-    on the input, not on what is left, and never cross documents.  Returns ``doc_id``, ``n_bytes``,
+    on the input, not on what is left, and never cross documents.  Returns ``doc_id``, the ``carry`` columns, ``n_bytes``,
     ``kept`` (binary: a cut can fall inside a character) and ``removed`` (array of start, end).
 
     Null texts are empty; null ids come first; repeated rows of one doc_id are one document and lose the same bytes.
     An empty table gives an empty result.
     """
-    rows = docs.select(doc_id.cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
-    keep = {"doc_id": F.col("doc_id"), "tag": F.expr("cast(tag % 1000003 as int)")}
+    carry = carry or {}
+    carried = [f"_carry{i}" for i in range(len(carry))]
+    whole = F.coalesce(text, F.lit(""))
+    tag = (F.xxhash64(whole) % 1000003).cast("int")  # tells rows apart whose doc_id is repeated with another text
+    rows = docs.select(doc_id.cast("long").alias("doc_id"), tag.alias("tag"), whole.alias("text"), *[c.alias(n) for n, c in zip(carried, carry.values())])
+    keep = {"doc_id": F.col("doc_id"), "tag": F.col("tag")}
     found = map_texts(rows, keep, F.col("text"), "key long, stretch long, anchor int, low int, high int", lambda: anchor_rows)
     by_key = Window.partitionBy("key")
     earliest = Window.partitionBy("key", "stretch").orderBy("doc_id", "anchor")
@@ -146,7 +151,7 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
     spans = ["doc_id", "tag", F.col("low").alias("start"), (F.col("high") + LENGTH).alias("end")]
 
     chosen = ranked.filter("differ AND NOT later").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("key", "anchor", "low", "high")).alias("places"))
-    raw = rows.select("doc_id", keep["tag"].alias("tag"), F.col("text").cast("binary").alias("raw"))
+    raw = rows.select("doc_id", "tag", F.col("text").cast("binary").alias("raw"), *carried)
     near = (
         raw.join(chosen.withColumnsRenamed({"doc_id": "_id", "tag": "_tag"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")))
         .withColumn("p", F.explode("places"))
@@ -157,15 +162,17 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column) -> DataFrame:
         ranked.filter("later").select(*spans).union(periodic.select(*spans)).union(single)
         .groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnsRenamed({"doc_id": "_id", "tag": "_tag"})
     )
-    joined = raw.join(covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").select("doc_id", "raw", "spans")
+    joined = raw.join(covered, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), "left").select("doc_id", "raw", "spans", *carried)
+    made = "n_bytes long, kept binary, removed array<struct<start: int, end: int>>"
+    schema = T.StructType([joined.schema[0], *joined.schema[3:], *T._parse_datatype_string(made)])
 
     def trim(batches):
         for batch in batches:
             raws, spans = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             out = [cut(t, [(s["start"], s["end"]) for s in x or ()]) for t, x in zip(raws, spans)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(t) for t in raws], pa.int64()), pa.array([k for k, _ in out], pa.binary()),
+                batch.column(0), *batch.columns[3:], pa.array([len(t) for t in raws], pa.int64()), pa.array([k for k, _ in out], pa.binary()),
                 pa.array([[{"start": a, "end": b} for a, b in s] for _, s in out], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=["doc_id", "n_bytes", "kept", "removed"])
+                names=schema.names)
 
-    return joined.mapInArrow(trim, "doc_id long, n_bytes long, kept binary, removed array<struct<start: int, end: int>>")
+    return joined.mapInArrow(trim, schema).withColumnsRenamed(dict(zip(carried, carry)))

@@ -11,6 +11,15 @@ LOWER[65:91] += 32
 BLANK = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and byte length of every word, A to Z in lower case, and the bounds of each text's words."""
+    joined = LOWER[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], BLANK[joined]])))
+    low, high = edges[0::2], edges[1::2]
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    return Spans(joined).of(low, high), high - low, np.searchsorted(low, np.concatenate([[0], ends]))
+
+
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts as sorted runs, and the bounds of each text's run.
 
@@ -18,14 +27,7 @@ def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray
     without words has none.  The top six bits of a shingle's 64 fall with its length, so that the longest,
     which tend to be the rarest, sort first.  The other 58 are a hash.
     """
-    joined = LOWER[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
-    blank = BLANK[joined]
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], blank])))
-    low, high = edges[0::2], edges[1::2]
-    words = Spans(joined).of(low, high)
-    sizes = high - low
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    firsts = np.searchsorted(low, np.concatenate([[0], ends]))  # the first word of each text
+    words, sizes, firsts = word_hashes(texts)
     counts = np.diff(firsts)
     owner = np.repeat(np.arange(len(texts)), counts)
     place = np.arange(len(words)) - firsts[:-1][owner]
