@@ -27,7 +27,7 @@ from stackspark.operators.common import materialize
 COMMON_IN_TASK = 4  # texts of one piece that share a shingle before it is reported as common
 COMMON = 200_000  # most common shingles that are sorted last; a hint for speed, results do not depend on it
 BROADCAST_IDS = 500_000
-BITS = [f"bits{i}" for i in range(4)]
+BITS = ["bits0", "bits1"]
 
 
 def signed(x: np.ndarray) -> pa.Array:
@@ -35,7 +35,7 @@ def signed(x: np.ndarray) -> pa.Array:
 
 
 def describe(texts: pa.Array, width: int) -> list[pa.Array]:
-    """For each text: set size, hash of the set, a 256-bit bitmap, and on the first row the shingles common in this piece.
+    """For each text: set size, hash of the set, a 128-bit bitmap, and on the first row the shingles common in this piece.
 
     A bit of the bitmap is the parity of the shingles hashed to it, so the bits in which two maps
     differ number at most as many as the shingles in which the sets differ.
@@ -52,8 +52,8 @@ def describe(texts: pa.Array, width: int) -> list[pa.Array]:
         return out
 
     bit = np.uint64(1) << (hashed & np.uint64(63))
-    word = (hashed >> np.uint64(6)) & np.uint64(3)
-    maps = [folded(np.where(word == np.uint64(i), bit, np.uint64(0)), np.bitwise_xor) for i in range(4)]
+    word = (hashed >> np.uint64(6)) & np.uint64(1)
+    maps = [folded(np.where(word == np.uint64(i), bit, np.uint64(0)), np.bitwise_xor) for i in range(len(BITS))]
     names, times = np.unique(tokens, return_counts=True)
     many = times >= COMMON_IN_TASK
     items = pa.StructArray.from_arrays([signed(names[many]), pa.array(times[many])], names=["token", "times"])
@@ -81,6 +81,11 @@ def leading(texts: pa.Array, width: int, percent: int, common: np.ndarray, place
     return owner[first], [signed(tokens[first]), pa.array(position[first].astype(np.int32))]
 
 
+def beside(ids: DataFrame) -> DataFrame:
+    """``ids`` (a written table of single numbers) for a join with texts: sent to every task if it is short, else shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, percent: int = 80) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
@@ -103,13 +108,15 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
         sets.filter("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("id"), *[F.first(b).alias(b) for b in BITS])
         .filter("id IS NOT NULL")
     )
-    prefix = materialize(map_texts(docs, {"id": doc_id}, text, "token long, position int", lambda: lambda t: leading(t, width, percent, *shared.value)))
+    copies = materialize(sets.join(nodes, ["node", "n_shingles"]).filter("doc_id != id").select(F.col("doc_id").alias("_copy")).distinct())
+    single = docs.select(doc_id.alias("id"), text.alias("text")).join(beside(copies), F.col("id") == F.col("_copy"), "left_anti")
+    prefix = materialize(map_texts(single, {"id": F.col("id")}, F.col("text"), "token long, position int", lambda: lambda t: leading(t, width, percent, *shared.value)))
     meeting = prefix.groupBy("token").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low < _high").select("token")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / log(100 / percent) + 1e-9).cast("int")
     tiles = materialize(
         prefix.join(meeting, "token").join(nodes, "id").withColumn("band", band)
         .withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
-        .select("token", "tile", "id", "position", "n_shingles", "band", *BITS).distinct()
+        .select("token", "tile", "id", "position", "n_shingles", "band", *BITS)
     )
 
     def may_link(a: str, b: str) -> Column:
@@ -125,23 +132,31 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
     def links(pairs: DataFrame) -> DataFrame:
         """Those (a, b) whose sorted arrays overlap enough."""
         pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        ids = F.broadcast(ids) if pairs.count() <= BROADCAST_IDS // 2 else ids
-        wanted = docs.select(doc_id.alias("id"), text.alias("text")).join(ids, "id").dropDuplicates(["id"])
+        ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+        wanted = single.join(beside(ids), "id")
         arrays = materialize(map_texts(wanted, {"id": F.col("id")}, F.col("text"), "tokens array<long>", lambda: lambda t: (None, [whole_sets(t, width)])))
         joined = pairs.join(arrays.withColumnsRenamed({"id": "a", "tokens": "left"}), "a").join(arrays.withColumnsRenamed({"id": "b", "tokens": "right"}), "b")
         return joined.select("a", "b", "left", "right").mapInArrow(lambda batches: map(lambda x: confirmed(x, percent), batches), "a long, b long")
 
-    hubs = tiles.groupBy("token", "tile").agg(F.min_by(F.struct("id", "position", "n_shingles", "band", "tile", *BITS), F.struct("position", "id")).alias("h")).select("token", "h.*")
-    stars = hubs.alias("h").join(tiles.alias("x"), (F.col("h.token") == F.col("x.token")) & (F.col("h.tile") == F.col("x.tile")) & may_link("h", "x"))
+    place = ["token", "tile"]
+    hubs = (
+        tiles.groupBy(*place).agg(F.min_by(F.struct("id", "position", "n_shingles", "band", *BITS), F.struct("position", "id")).alias("h"), F.count("*").alias("_n"))
+        .filter("_n > 1").select(*place, "h.*")
+    )
+    met = lambda a, b: (F.col(f"{a}.token") == F.col(f"{b}.token")) & (F.col(f"{a}.tile") == F.col(f"{b}.tile"))
+    stars = hubs.alias("h").join(tiles.alias("x"), met("h", "x") & may_link("h", "x"))
     first = materialize(links(stars.select(F.col("h.id").alias("a"), F.col("x.id").alias("b"))))
-    grouped = components(first).withColumnsRenamed({"id": "_id"})
-    labelled = materialize(tiles.join(grouped, F.col("id") == F.col("_id"), "left").withColumn("group", F.coalesce("component", "id")).drop("_id", "component"))
-    hub_groups = labelled.groupBy("token", "tile").agg(F.min_by("group", F.struct("position", "id")).alias("hub_group"), F.min("group").alias("_l"), F.max("group").alias("_g")).filter("_l < _g").drop("_l", "_g")
-    mixed_tiles = labelled.join(hub_groups, ["token", "tile"])
+    grouped = materialize(components(first).withColumnRenamed("id", "_id"))
+    # Tiles of two are settled; larger ones are when all their sets are in one group.
+    grown = tiles.join(beside(grouped), F.col("id") == F.col("_id"), "left").withColumn("group", F.coalesce("component", "id")).drop("_id", "component")
+    unsettled = (
+        grown.groupBy(*place).agg(F.min_by("group", F.struct("position", "id")).alias("hub_group"), F.min("group").alias("_low"), F.max("group").alias("_high"), F.count("*").alias("_n"))
+        .filter("_n > 2 AND _low < _high").select(*place, "hub_group")
+    )
+    open_tiles = materialize(grown.join(unsettled, place))
     rest = (
-        mixed_tiles.filter("group != hub_group").alias("r")
-        .join(labelled.alias("x"), (F.col("r.token") == F.col("x.token")) & (F.col("r.tile") == F.col("x.tile")) & (F.col("r.group") != F.col("x.group")) & may_link("r", "x"))
+        open_tiles.filter("group != hub_group").alias("r")
+        .join(open_tiles.alias("x"), met("r", "x") & (F.col("r.group") != F.col("x.group")) & may_link("r", "x"))
         .select(F.col("r.id").alias("a"), F.col("x.id").alias("b"))
     )
     groups = components(first.union(links(rest)))
