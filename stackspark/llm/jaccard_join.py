@@ -35,7 +35,7 @@ def signed(x: np.ndarray) -> pa.Array:
 
 
 def describe(texts: pa.Array, width: int) -> list[pa.Array]:
-    """For each text: set size, hash of the set, a 128-bit bitmap, and on the first row the shingles common in this piece.
+    """For each text: set size, hash of the set, a 128-bit bitmap, a longer one, and on the first row the shingles common in this piece.
 
     A bit of the bitmap is the parity of the shingles hashed to it, so the bits in which two maps
     differ number at most as many as the shingles in which the sets differ.
@@ -58,7 +58,36 @@ def describe(texts: pa.Array, width: int) -> list[pa.Array]:
     many = times >= COMMON_IN_TASK
     items = pa.StructArray.from_arrays([signed(names[many]), pa.array(times[many])], names=["token", "times"])
     offsets = pa.array(np.concatenate([[0], np.full(len(sizes), many.sum())]).astype(np.int32))
-    return [pa.array(sizes), signed(mixed(folded(hashed, np.add) + sizes.astype(np.uint64))), *map(signed, maps), pa.ListArray.from_arrays(offsets, items)]
+    return [pa.array(sizes), signed(mixed(folded(hashed, np.add) + sizes.astype(np.uint64))), *map(signed, maps),
+            parity_maps(hashed, np.repeat(np.arange(len(sizes)), sizes), sizes), pa.ListArray.from_arrays(offsets, items)]
+
+
+def parity_maps(hashed: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A bitmap for each text with at least as many bits as shingles, so that long texts are told apart as well as short ones."""
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(sizes, 128))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = (ends - bits)[owner] + (hashed & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(ends[-1]) if len(ends) else 0) & 1
+    packed = np.packbits(odd.astype(np.uint8), bitorder="little")
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """Bits in which two bitmaps differ; the longer is folded to the other's length first, which keeps parities."""
+    a, b = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    while len(a) > len(b):
+        a = a[: len(a) // 2] ^ a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def bounded(batch: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """The pairs of a batch (a, b, both sizes, both maps) whose bit counts leave room for enough overlap."""
+    sizes = batch.column(2).to_numpy()
+    apart = np.array([differing_bits(x.as_py(), y.as_py()) for x, y in zip(batch.column(3), batch.column(4))], np.int64)
+    return batch.select([0, 1]).filter(pa.array((100 + percent) * (sizes - apart) >= 2 * percent * sizes))
 
 
 def leading(texts: pa.Array, width: int, percent: int, common: np.ndarray, place: np.ndarray):
@@ -93,7 +122,7 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
     Null, empty and blank texts have no shingles and are linked with nothing.  Repeated rows are linked.  A null doc_id is never a
     group's name unless all its ids are null.  An empty table gives an empty result.
     """
-    made = "n_shingles long, node long, " + ", ".join(f"{b} long" for b in BITS) + ", common array<struct<token: long, times: long>>"
+    made = "n_shingles long, node long, " + ", ".join(f"{b} long" for b in BITS) + ", map binary, common array<struct<token: long, times: long>>"
     sets = materialize(map_texts(docs, {"doc_id": doc_id}, text, made, lambda: lambda t: (None, describe(t, width))))
     common = (
         sets.select(F.explode("common").alias("c")).groupBy("c.token").agg(F.sum("c.times").alias("times"))
@@ -105,7 +134,7 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
 
     # Equal sets are one node, named by its smallest document.
     nodes = materialize(
-        sets.filter("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("id"), *[F.first(b).alias(b) for b in BITS])
+        sets.filter("n_shingles > 0").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("id"), *[F.first(b).alias(b) for b in [*BITS, "map"]])
         .filter("id IS NOT NULL")
     )
     copies = materialize(sets.join(nodes, ["node", "n_shingles"]).filter("doc_id != id").select(F.col("doc_id").alias("_copy")).distinct())
@@ -114,7 +143,7 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
     meeting = prefix.groupBy("token").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).filter("_low < _high").select("token")
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / log(100 / percent) + 1e-9).cast("int")
     tiles = materialize(
-        prefix.join(meeting, "token").join(nodes, "id").withColumn("band", band)
+        prefix.join(meeting, "token").join(nodes.drop("node", "map"), "id").withColumn("band", band)
         .withColumn("tile", F.explode(F.array(F.col("band"), F.col("band") + 1)))
         .select("token", "tile", "id", "position", "n_shingles", "band", *BITS)
     )
@@ -130,8 +159,12 @@ def similar(docs: DataFrame, doc_id: Column, text: Column, width: int = 5, perce
             AND {100 + percent} * ({both} - ({differing})) >= {2 * percent} * {both}""")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """Those (a, b) whose sorted arrays overlap enough."""
-        pairs = materialize(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        """Those (a, b) whose sorted arrays overlap enough.  The longer bitmaps leave few pairs whose arrays are fetched."""
+        one, other = (nodes.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("map").alias(f"map_{x}")) for x in "ab")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(one, "a").join(other, "b")
+        pairs = materialize(
+            pairs.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "map_a", "map_b")
+            .mapInArrow(lambda batches: map(lambda x: bounded(x, percent), batches), "a long, b long"))
         ids = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         wanted = single.join(beside(ids), "id")
         arrays = materialize(map_texts(wanted, {"id": F.col("id")}, F.col("text"), "tokens array<long>", lambda: lambda t: (None, [whole_sets(t, width)])))
