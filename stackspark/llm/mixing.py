@@ -70,9 +70,9 @@ def mix(docs: DataFrame, source: Column, size: Column, keep: dict[str, Column],
     A null source is a source; null sizes count as 0; repeated rows are separate documents; an empty
     table gives two empty frames.  Only keys and sizes are shuffled, never texts.
     """
-    mixed = [c.alias(n) for n, c in keep.items()]
+    kept = {f"_keep{i}": n for i, n in enumerate(keep)}
     rows = materialize(docs.select(
-        *mixed, source.alias("source"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
+        *[keep[n].alias(k) for k, n in kept.items()], source.alias("source"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(*keep.values(), F.lit(17)).alias("_hash"), F.monotonically_increasing_id().alias("row"),
     ))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -121,4 +121,4 @@ def mix(docs: DataFrame, source: Column, size: Column, keep: dict[str, Column],
         ((point * F.lit(inverse).cast("decimal(19,0)")) % F.lit(total).cast("decimal(19,0)")).cast("long").alias("slot"),
     )
     taken = schedule.join(parts, ["source_no", "_block"]).select("slot", "row", "pass", "first", "taken")
-    return placed.select("row", *keep, "size", "source_size", "target"), taken
+    return placed.select("row", *[F.col(k).alias(n) for k, n in kept.items()], "size", "source_size", "target"), taken
