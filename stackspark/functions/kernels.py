@@ -170,14 +170,3 @@ def block_statistics(a: np.ndarray, b: np.ndarray, mask: str = "b") -> dict[str,
         "sbb": fa @ (zb * zb).T,
         "sab": za @ zb.T,
     }
-
-
-def ncc_from_sums(n, sa, saa, sb, sbb, sab):
-    """NCC from the six sums; NaN where n = 0 or a variance term is not clearly positive."""
-    n = np.asarray(n, dtype=np.float64)
-    va = n * saa - sa * sa
-    vb = n * sbb - sb * sb
-    ok = (n > 0) & (va > 1e-12 * n * saa) & (vb > 1e-12 * n * sbb)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        r = (n * sab - sa * sb) / np.sqrt(np.where(ok, va, 1.0)) / np.sqrt(np.where(ok, vb, 1.0))
-    return np.where(ok, np.clip(r, -1.0, 1.0), np.nan)

@@ -26,8 +26,9 @@ def field_text(line: F.Column, separator: str = ",", field: int = 0) -> F.Column
 
 
 def parse_number(text: F.Column) -> F.Column:
-    """Double value of ``text`` when it is a plain or exponent-notation number, else NULL."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Double value of ``text`` when it is a finite number in plain or exponent notation, else NULL."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def extract_csv(lines: DataFrame, separator: str = ",", field: int = 0, strict: bool = True) -> DataFrame:

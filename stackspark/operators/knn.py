@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stackspark.operators.common import materialize
+
 # Range buckets per shuffle partition of the session when ranking points.
 BUCKETS_PER_PARTITION = 4
 
@@ -71,7 +73,8 @@ def knn_1d(
         *keys, F.col("target_id").cast("long").alias("_id"), F.col("position").cast("double").alias("_x")
     ).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
     # _kind orders targets before sources at an equal coordinate, so p counts sources strictly below.
-    points = _range_buckets(src.withColumn("_kind", F.lit(1)).unionByName(tgt.withColumn("_kind", F.lit(0))), keys)
+    # Several branches read the buckets.  Their bounds come from a sample, so they are written once.
+    points = materialize(_range_buckets(src.withColumn("_kind", F.lit(1)).unionByName(tgt.withColumn("_kind", F.lit(0))), keys))
     is_src = (F.col("_kind") == 1).cast("long")
     per_bucket = points.groupBy(*keys, "_b").agg(F.sum(is_src).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

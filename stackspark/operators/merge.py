@@ -77,7 +77,9 @@ def lookup_join(
     without one fails the job, in lenient mode it is dropped.
     """
     keys = list(keys)
-    if strict and sources is not None:
+    if strict:
+        if sources is None:
+            raise ValueError("strict mode needs the sources that have a coordinate")
         missing = images.select(*keys, "slice_index").join(sources.select(*keys, "slice_index"), [*keys, "slice_index"], "left_anti")
         fail_if_any(missing, "image without coordinate")
     joined = weights.join(images.select(*keys, "slice_index", "pixels"), [*keys, "slice_index"])

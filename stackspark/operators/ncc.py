@@ -27,14 +27,12 @@ from pyspark.sql import types as T
 
 from stackspark.functions import kernels
 from stackspark.operators.pairs import reach
-from stackspark.operators.tiles import tile
+from stackspark.operators.tiles import DEFAULT_CHUNK, tile
 
 STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
 
 # Target memory of one comparison group (dense float64 pixel block of its images).
 GROUP_BYTES = 256 * 1024 * 1024
-# Pixel count assumed per image when sizing buckets for whole (untiled) images.
-WHOLE_IMAGE_HINT = 16384
 MAX_BUCKET = 1024
 
 
@@ -58,6 +56,8 @@ def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
 def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
     def run(key, table):
         idx = table.column("_idx").to_numpy()
+        if len(table.column("_length").drop_null().unique()) > 1:  # null: a failed read
+            raise ValueError("images compared with each other differ in pixel count")
         if band is None:
             # One key group has one band; the rows carry it.
             band_here = int(table.column("_band")[0].as_py()) if table.num_rows else 2
@@ -88,13 +88,14 @@ def pair_statistics(
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",
-    tile_len: int | None = None,
+    tile_len: int = DEFAULT_CHUNK,
     block: int | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, sa, saa, sb, sbb, sab) for every in-band pair of ``images``.
 
     ``images`` has one row per (keys, index) with a ``pixels`` array; images compared
-    with each other must have the same pixel count, else the job fails.  ``band`` is a
+    with each other must have the same pixel count, else the job fails.  Images are compared
+    in chunks of ``tile_len`` pixels, which bounds the memory of a comparison group; the sums of the chunks add up.  ``band`` is a
     number, or the name of a column holding one band per key group (so many
     requests with different bands run as one job).
     """
@@ -107,22 +108,20 @@ def pair_statistics(
     )
     per_group = isinstance(band, str)
     extra = [F.col(band).cast("long").alias("_band")] if per_group else []
-    base = images.select(*keys, F.col(index).cast("long").alias("_idx"), "pixels", *extra)
+    base = images.select(*keys, F.col(index).cast("long").alias("_idx"), F.size("pixels").alias("_length"), "pixels", *extra)
     if per_group:
         base = base.where(F.col("_band") > 1)
     elif band <= 1:
         return images.sparkSession.createDataFrame([], out_schema)
-    group_keys = list(keys)
-    if tile_len:
-        base = tile(base, tile_len, id_cols=[*keys, "_idx", *(["_band"] if per_group else [])])
-        group_keys.append("chunk_id")
+    base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
+    group_keys = [*keys, "chunk_id"]
     if per_group:
-        fit = max(1, GROUP_BYTES // (8 * 4 * max(1, tile_len or WHOLE_IMAGE_HINT)))
+        fit = max(1, GROUP_BYTES // (8 * 4 * max(1, tile_len)))
         cap = min(MAX_BUCKET, fit) if not block else block
         width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(1)), F.lit(cap)) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
     else:
-        width_i = bucket_for(band, tile_len or WHOLE_IMAGE_HINT, block)
+        width_i = bucket_for(band, tile_len, block)
         width_col, depth_col = F.lit(width_i), F.lit(reach(band, width_i))
     spread = (
         base.withColumn("_d", F.explode(F.sequence(F.lit(0).cast("long"), depth_col)))
@@ -131,19 +130,16 @@ def pair_statistics(
         .drop("_d")
     )
     kernel_keys = group_keys + ["_g"]
-    kernel_schema = out_schema
-    if tile_len:
-        kernel_schema = T.StructType(out_schema.fields[: len(keys)] + [T.StructField("chunk_id", T.IntegerType())]
-                                     + out_schema.fields[len(keys):])
+    kernel_schema = T.StructType(out_schema.fields[: len(keys)] + [T.StructField("chunk_id", T.IntegerType())]
+                                 + out_schema.fields[len(keys):])
     kernel_key_names = group_keys
     stats = spread.groupBy(*kernel_keys).applyInArrow(
         _stats_kernel(None if per_group else band, mask, kernel_key_names + ["_g"]),
         schema=_with_g(kernel_schema, len(group_keys)),
     ).drop("_g")
-    if tile_len:
-        stats = stats.groupBy(*keys, "i", "j").agg(
-            F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in STAT_COLUMNS[1:]]
-        )
+    stats = stats.groupBy(*keys, "i", "j").agg(
+        F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in STAT_COLUMNS[1:]]
+    )
     return stats.select(*keys, "i", "j", *STAT_COLUMNS)
 
 
@@ -159,7 +155,7 @@ def pairwise_ncc(
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",
-    tile_len: int | None = None,
+    tile_len: int = DEFAULT_CHUNK,
     block: int | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, ncc) for every in-band pair; see ``pair_statistics``."""

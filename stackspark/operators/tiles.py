@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 65536
 
 
-def tile(images: DataFrame, chunk_len: int = DEFAULT_CHUNK, id_cols: Sequence[str] = ("image_id",)) -> DataFrame:
+def tile(images: DataFrame, chunk_len: int = DEFAULT_CHUNK, id_cols: Sequence[str] = ("image_id",), keep_empty: bool = False) -> DataFrame:
     """One row per image and chunk: elements ``chunk_id*c .. min(len, (chunk_id+1)*c) - 1``.
 
-    Runs as a narrow generator next to the scan; an empty image gives no chunk.
+    Runs as a narrow generator next to the scan; an empty image gives no chunk, or an
+    empty chunk 0 with ``keep_empty``.
     """
     if chunk_len < 1:
         raise ValueError("chunk length must be at least 1")
-    n_chunks = F.ceil(F.size("pixels") / F.lit(chunk_len)).cast("int")
+    n_chunks = F.greatest(F.ceil(F.size("pixels") / F.lit(chunk_len)), F.lit(1)).cast("int")
     exploded = images.select(
         *id_cols, "pixels", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk_id")
-    ).where(F.size("pixels") > 0)
+    ).where(F.lit(keep_empty) | (F.size("pixels") > 0))
     return exploded.select(
         *id_cols,
         F.col("chunk_id").cast("int").alias("chunk_id"),

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stackspark.operators.common import broadcast_if_small
 
 # Reasons an image row is rejected, in the order they are tested.
 REASONS = ("unknown_stack", "null_pixels", "length_mismatch", "header_mismatch", "out_of_range")
@@ -45,7 +44,7 @@ def reason_expr() -> F.Column:
     return (
         F.when(F.col("_stack_width").isNull(), F.lit("unknown_stack"))
         .when(F.col("pixels").isNull(), F.lit("null_pixels"))
-        .when(F.size("pixels") != F.col("width") * F.col("height"), F.lit("length_mismatch"))
+        .when(F.size("pixels") != F.col("width").cast("long") * F.col("height"), F.lit("length_mismatch"))
         .when(
             (F.col("width") != F.col("_stack_width")) | (F.col("height") != F.col("_stack_height")),
             F.lit("header_mismatch"),
@@ -56,7 +55,7 @@ def reason_expr() -> F.Column:
 
 def with_reason(images: DataFrame, stacks: DataFrame) -> DataFrame:
     """Image rows with a ``reason`` column: NULL for good rows, else the first rule broken."""
-    dims = broadcast_if_small(stack_dims(stacks))
+    dims = stack_dims(stacks)
     joined = images.join(dims, "stack_id", "left")
     return joined.withColumn("reason", reason_expr()).drop("_stack_width", "_stack_height", "_bit_depth")
 
@@ -109,11 +108,6 @@ def current_images(images: DataFrame, stacks: DataFrame, with_versions: bool = F
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_stack_images(images: DataFrame, stacks: DataFrame, stack_id: int) -> DataFrame:
-    """Current images of one stack; the stack filter is pushed into the image scan."""
-    return current_images(images.where(F.col("stack_id") == F.lit(stack_id)), stacks)
-
-
 def shape_check(images: DataFrame, stacks: DataFrame) -> DataFrame:
     """Validation report: one row per distinct bad image id with the first reason that applies."""
     return quarantine(images, stacks)

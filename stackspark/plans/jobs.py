@@ -16,7 +16,7 @@ from stackspark.operators import ncc as N
 from stackspark.operators import pairs as P
 from stackspark.operators import pixels as X
 from stackspark.operators import validate as V
-from stackspark.operators.common import broadcast_if_small, fail_if_any, materialize
+from stackspark.operators.common import fail_if_any, materialize
 from stackspark.plans import pipelines as PL
 from stackspark.sources import catalogs as CAT
 from stackspark.sources import sinks as S
@@ -77,13 +77,6 @@ COORD_STORE_COLUMNS = ["stack_id", "slice_index", "coord", "line_id", "loaded_at
 COORD_STORE_SCHEMA = "slice_index INT, coord DOUBLE, line_id BIGINT, loaded_at TIMESTAMP, stack_id BIGINT"
 
 
-def _has_success(spark: SparkSession, path: str) -> bool:
-    """Whether a write job committed at ``path`` (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame | None:
     """A merge table (Parquet, partitioned by stack_id), or None before its first merge."""
     jvm = spark.sparkContext._jvm
@@ -94,6 +87,15 @@ def read_merged(spark: SparkSession, table: str, schema: str) -> DataFrame | Non
     return spark.read.schema(schema).parquet(table)
 
 
+def quarantine(rows: DataFrame, folder: str, key: str) -> None:
+    """Add bad rows to ``folder`` unless it has their ``key`` already, so a replayed batch adds nothing."""
+    known = read_merged(rows.sparkSession, folder, ", ".join(f"{n} {t}" for n, t in rows.dtypes))
+    rows = rows.dropDuplicates([key])
+    if known is not None:
+        rows = rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+    S.write_table(materialize(rows), folder, mode="append")
+
+
 def merge_by_stack(table: str, incoming: DataFrame, schema: str, order: list[F.Column]) -> DataFrame:
     """Merge ``incoming`` rows into ``table``: per (stack_id, slice_index) the first row under ``order`` wins.
 
@@ -123,11 +125,7 @@ def upsert_images(table: str, batch: DataFrame, stacks: DataFrame, quarantine_di
     replaces a newer row and replaying a batch changes nothing.
     """
     checked = V.with_reason(batch, stacks)
-    S.write_table(
-        checked.where(F.col("reason").isNotNull()).select("image_id", "stack_id", "reason").dropDuplicates(["image_id"]),
-        quarantine_dir,
-        mode="append",
-    )
+    quarantine(checked.where(F.col("reason").isNotNull()).select("image_id", "stack_id", "reason"), quarantine_dir, "image_id")
     incoming = checked.where(F.col("reason").isNull()).select(*IMAGE_STORE_COLUMNS)
     return merge_by_stack(table, incoming, IMAGE_STORE_SCHEMA, V.latest_first())
 
@@ -135,11 +133,7 @@ def upsert_images(table: str, batch: DataFrame, stacks: DataFrame, quarantine_di
 def upsert_coords(table: str, batch: DataFrame, quarantine_dir: str) -> DataFrame:
     """Merge newly loaded transform lines into the coordinate table at ``table`` (latest load wins)."""
     parsed = C.parse_transforms(batch)
-    S.write_table(
-        parsed.where(F.col("reason").isNotNull()).select("line_id", "stack_id", "slice_index", "line", "reason"),
-        quarantine_dir,
-        mode="append",
-    )
+    quarantine(parsed.where(F.col("reason").isNotNull()).select("line_id", "stack_id", "slice_index", "line", "reason"), quarantine_dir, "line_id")
     fresh = parsed.where(F.col("reason").isNull()).select(*COORD_STORE_COLUMNS)
     return merge_coords(table, fresh).select("stack_id", "slice_index", "coord", "line_id")
 
@@ -413,7 +407,7 @@ def validate_requests(requests: DataFrame, stacks: DataFrame, images: DataFrame)
         .groupBy("stack_id")
         .agg(F.countDistinct("slice_index").alias("_slices"))
     )
-    dims = broadcast_if_small(stacks.select("stack_id", F.col("scans_per_section").alias("_stack_scans")))
+    dims = stacks.select("stack_id", F.col("scans_per_section").alias("_stack_scans"))
     req = requests.join(dims, "stack_id", "left").join(slice_counts, "stack_id", "left")
     job = F.lower(F.trim(F.col("job")))
     slices = F.coalesce(F.col("_slices"), F.lit(0))
@@ -460,12 +454,12 @@ def _keyed_by_request(df: DataFrame, reqs: DataFrame) -> DataFrame:
     The operators group by ``stack_id``; keying rows by request lets all requests of
     a job type run as one Spark job, each request in its own groups.
     """
-    ids = broadcast_if_small(reqs.select("stack_id", F.col("request_id").alias("_rid")))
+    ids = reqs.select("stack_id", F.col("request_id").alias("_rid"))
     return df.join(ids, "stack_id").drop("stack_id").withColumnRenamed("_rid", "stack_id")
 
 
 def _request_params(reqs: DataFrame, *cols: str) -> DataFrame:
-    return broadcast_if_small(reqs.select(F.col("request_id").alias("stack_id"), *cols))
+    return reqs.select(F.col("request_id").alias("stack_id"), *cols)
 
 
 def _run_downsample(current: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
@@ -504,7 +498,7 @@ def _run_similarity(current: DataFrame, manifests: DataFrame, reqs: DataFrame, o
         (F.col("range_len") >= 1) & (F.col("range_len") <= F.coalesce(F.col("_size"), F.lit(0)) - 1)
     ).select("stack_id", "level", "range_len")
     pixels = _keyed_by_request(store.select("stack_id", "path", "width", "height", "pixels"), reqs)
-    found = catalog.join(pixels, ["stack_id", "path"]).join(broadcast_if_small(accepted), "stack_id")
+    found = catalog.join(pixels, ["stack_id", "path"]).join(accepted, "stack_id")
     prepared = X.downsample(X.replace_value(found, 0.0, float("nan")), "level").select(
         "stack_id", "slice_index", "pixels", "range_len"
     )

@@ -16,7 +16,8 @@ from stackspark.operators import ncc as N
 from stackspark.operators import pairs as P
 from stackspark.operators import pixels as X
 from stackspark.operators import validate as V
-from stackspark.operators.common import broadcast_if_small, materialize
+from stackspark.operators.common import materialize
+from stackspark.operators.tiles import DEFAULT_CHUNK
 
 
 def stack_images(images: DataFrame, stacks: DataFrame, stack_id: int | None = None) -> DataFrame:
@@ -36,24 +37,9 @@ def prepared_for_similarity(current: DataFrame, level: int = 0, zero_to_nan: boo
     return out
 
 
-# Largest image (in pixels) compared whole; larger images are compared chunk by chunk.
-WHOLE_IMAGE_MAX = 65536
-
-
-def tile_length_for(images: DataFrame) -> int | None:
-    """Chunk length for NCC over ``images``: None (whole images) when no image exceeds WHOLE_IMAGE_MAX pixels.
-
-    Reads only the width and height columns.  Whole images skip the per-chunk sum
-    of statistics (a shuffle of six numbers per pair); chunks keep the memory of one
-    comparison group bounded however large the images are.
-    """
-    biggest = images.agg(F.max(F.col("width").cast("long") * F.col("height"))).first()[0]
-    return None if biggest is None or biggest <= WHOLE_IMAGE_MAX else WHOLE_IMAGE_MAX
-
-
 def ncc_scores(
     current: DataFrame, band: int, level: int = 0, zero_to_nan: bool = True, mask: str = "b",
-    tile_len: int | None = None,
+    tile_len: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """(stack_id, i, j, n, ncc) per stack for the in-band pairs of present slices."""
     prepared = prepared_for_similarity(current, level, zero_to_nan)
@@ -106,7 +92,7 @@ def neighbors(section_coords: DataFrame, k: int, k_by_stack: DataFrame | None =
     nb = K.knn_1d(section_coords, grid_of(section_coords), k, keys=["stack_id"], source_id="slice_index")
     if k_by_stack is None:
         return nb
-    limits = broadcast_if_small(k_by_stack.select("stack_id", F.col("k").alias("_k")))
+    limits = k_by_stack.select("stack_id", F.col("k").alias("_k"))
     return nb.join(limits, "stack_id").where(F.col("rank") <= F.col("_k")).drop("_k")
 
 
@@ -146,5 +132,5 @@ def render(
     w = materialize(weights(sources, k, sigma, k_by_stack))
     rows = M.lookup_join(current, w, strict=False)
     merged = M.weighted_merge(rows, keys=["stack_id", "target_id"])
-    dims = broadcast_if_small(stacks.select("stack_id", "width", "height"))
+    dims = stacks.select("stack_id", "width", "height")
     return merged.join(dims, "stack_id").select("stack_id", "target_id", "width", "height", "pixels")

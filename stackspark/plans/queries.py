@@ -297,8 +297,7 @@ def _hot_prepared(spark, root):
 
 
 def pairwise_ncc(spark: SparkSession, root: str) -> DataFrame:
-    tiles = PL.tile_length_for(_images(spark, root).where(F.col("stack_id") == HOT_STACK))
-    s = N.pairwise_ncc(_hot_prepared(spark, root), BAND, tile_len=tiles)
+    s = N.pairwise_ncc(_hot_prepared(spark, root), BAND)
     return s.select(F.col("i").cast("int"), F.col("j").cast("int"), "n", "ncc")
 
 
@@ -336,7 +335,7 @@ def ncc_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ncc_all_stacks(spark: SparkSession, root: str) -> DataFrame:
-    return PL.ncc_scores(_current(spark, root), BAND, level=0, tile_len=PL.tile_length_for(_images(spark, root)))
+    return PL.ncc_scores(_current(spark, root), BAND, level=0)
 
 
 def neighbor_similarity_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -348,18 +347,16 @@ def slice_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_matches(spark: SparkSession, root: str) -> DataFrame:
-    tiles = PL.tile_length_for(_images(spark, root))
-    return Q.best_matches(PL.ncc_scores(_current(spark, root), BAND, tile_len=tiles), BEST_K)
+    return Q.best_matches(PL.ncc_scores(_current(spark, root), BAND), BEST_K)
 
 
 def similarity_decay(spark: SparkSession, root: str) -> DataFrame:
-    tiles = PL.tile_length_for(_images(spark, root))
-    return Q.similarity_decay(PL.ncc_scores(_current(spark, root), BAND, tile_len=tiles))
+    return Q.similarity_decay(PL.ncc_scores(_current(spark, root), BAND))
 
 
 def stack_similarity_report(spark: SparkSession, root: str) -> DataFrame:
     cur = materialize(_current(spark, root).select("stack_id", "slice_index", "width", "height", "pixels"))
-    scores = PL.ncc_scores(cur, BAND, tile_len=PL.tile_length_for(_images(spark, root)))
+    scores = PL.ncc_scores(cur, BAND)
     return Q.similarity_report(cur, scores, PL.next_slice_scores(cur), BAND)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,13 +56,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/stackspark/{job}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores create folders on write)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,7 @@ from stackspark.operators import pairs as P
 from stackspark.operators import pixels as X
 from stackspark.operators import tiles as TL
 from stackspark.operators import validate as V
+from stackspark.plans import jobs
 from stackspark.sources import catalogs as CAT
 
 IMG = T.StructType(
@@ -57,7 +59,7 @@ def test_mirrored_pairs(spark):
     assert got == [(1, 0), (2, 1)]
 
 
-def _ncc_rows(spark, images, band=2, mask="b", tile_len=None):
+def _ncc_rows(spark, images, band=2, mask="b", tile_len=65536):
     df = spark.createDataFrame(images, IMG)
     out = N.pairwise_ncc(df, band, mask=mask, tile_len=tile_len).collect()
     return {(r["i"], r["j"]): (r["n"], r["ncc"]) for r in out}
@@ -323,10 +325,56 @@ def test_weighted_merge_carries_a_target_across_arrow_batches(spark):
             assert got[t][px] == pytest.approx(want, rel=1e-6)
 
 
-def test_large_images_are_compared_in_chunks(spark):
-    from stackspark.plans import pipelines as PL
-
-    small = spark.createDataFrame([(4, 4)], "width int, height int")
-    large = spark.createDataFrame([(4, 4), (300, 300)], "width int, height int")
-    assert PL.tile_length_for(small) is None
-    assert PL.tile_length_for(large) == PL.WHOLE_IMAGE_MAX
+def test_chunk_length_never_changes_a_score(spark):
+    rng = np.random.default_rng(3)
+    rows = [(1, i, rng.integers(0, 9, 50).astype(float).tolist()) for i in range(5)] + [(2, 0, []), (2, 1, [])]
+    images = spark.createDataFrame(rows, "stack_id long, slice_index int, pixels array<float>")
+    scores = [{(r.stack_id, r.i, r.j): (r.n, r.ncc) for r in N.pairwise_ncc(images, 3, tile_len=n).collect()} for n in (7, 50, 65536)]
+    assert scores[0].keys() == scores[1].keys() == scores[2].keys() and scores[2][2, 0, 1] == (0, None)
+    for key, (n, ncc) in scores[2].items():
+        assert all(s[key] == (n, pytest.approx(ncc)) for s in scores)
+    uneven = spark.createDataFrame([(1, 0, [1.0] * 14), (1, 1, [1.0] * 21)], images.schema)
+    for n in (7, 65536):
+        with pytest.raises(Exception, match="differ in pixel count"):
+            N.pairwise_ncc(uneven, 3, tile_len=n).collect()
+
+
+def test_nearest_neighbours_do_not_depend_on_exchange_reuse(spark):
+    rng = np.random.default_rng(4)
+    coords = rng.integers(0, 500, 2000) / 4
+    sources = spark.createDataFrame([(1, i, float(c)) for i, c in enumerate(coords)], "stack_id long, slice_index int, coord double")
+    targets = spark.createDataFrame([(1, i, i * 1.7) for i in range(80)], "stack_id long, target_id long, position double")
+    want = {(t, r + 1): int(i) for t in range(80) for r, i in enumerate(np.lexsort((np.arange(2000), abs(coords - t * 1.7)))[:4])}
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            assert {(r.target_id, r["rank"]): r.slice_index for r in K.knn_1d(sources, targets, 4).collect()} == want
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_infinite_coordinates_and_huge_headers_are_quarantined(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 0, "1e999,x", None), (2, 1, 1, " 2.5 ,x", None)], "line_id long, stack_id long, slice_index int, line string, loaded_at timestamp")
+    good, bad = C.ingest_transforms(lines)
+    assert [r.coord for r in good.collect()] == [2.5] and [r.line_id for r in bad.collect()] == [1]
+    image = spark.createDataFrame([(1, 50000, 50000, [1.0])], "stack_id long, width int, height int, pixels array<float>")
+    stacks = spark.createDataFrame([(1, 50000, 50000, 8)], "stack_id long, width int, height int, bit_depth int")
+    assert V.with_reason(image, stacks).first().reason == "length_mismatch"
+
+
+def test_a_replayed_batch_leaves_the_quarantine_unchanged(spark, tmp_path):
+    bad = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "line_id long, reason string")
+    for _ in range(2):
+        jobs.quarantine(bad, str(tmp_path / "bad"), "line_id")
+        assert spark.read.parquet(str(tmp_path / "bad")).count() == 2
+
+
+def test_strict_lookup_needs_and_checks_the_sources(spark):
+    images = spark.createDataFrame([(1, 0, [1.0]), (1, 1, [1.0])], "stack_id long, slice_index int, pixels array<float>")
+    weights = spark.createDataFrame([(1, 0, 0, 1.0)], "stack_id long, target_id long, slice_index int, weight double")
+    with pytest.raises(ValueError, match="needs the sources"):
+        M.lookup_join(images, weights)
+    with pytest.raises(ValueError, match="without coordinate"):
+        M.lookup_join(images, weights, sources=images.limit(1))
+    assert M.lookup_join(images, weights, sources=images).count() == 1

@@ -48,7 +48,7 @@ def test_knn_equals_brute_force_with_ties(spark, coords, targets, k):
 
 
 @SETTINGS
-@given(seed=st.integers(0, 10_000), n=st.integers(2, 9), band=st.integers(2, 6), tile_len=st.sampled_from([None, 2, 5]))
+@given(seed=st.integers(0, 10_000), n=st.integers(2, 9), band=st.integers(2, 6), tile_len=st.sampled_from([65536, 2, 5]))
 def test_ncc_equals_pearson_over_valid_pixels(spark, seed, n, band, tile_len):
     rng = np.random.default_rng(seed)
     px = rng.integers(0, 6, size=(n, 12)).astype(float)
