@@ -19,9 +19,11 @@ from stackspark.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents that the voting rules find good.  Empty ones go; repeated rows share their fate."""
-    return quality_rules.judge(docs, F.col("text"), {f"_{c}": F.col(f"`{c}`") for c in docs.columns}).filter("kept").select(
-        *[F.col(f"`_{c}`").alias(c) for c in docs.columns])
+    """Keep the documents that the voting rules find good.  Empty ones go; equal texts share their fate, as the verdict depends on the text alone."""
+    name = F.xxhash64(F.coalesce("text", F.lit("")))
+    judged = quality_rules.judge(docs, F.col("text"), {"_text": name})
+    rejected = materialize(judged.filter("NOT kept").select("_text").distinct())
+    return docs.join(jaccard_join.beside(rejected), name == F.col("_text"), "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
