@@ -63,10 +63,9 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), -30.0)
-    found = [grams([t.encode()]) for t in texts]
     hits = np.zeros((2, BUCKETS))
-    for (buckets, _, _), label in zip(found, toxic):
-        hits[int(label), np.unique(buckets)] += 1
+    for text, label in zip(texts, toxic):
+        hits[int(label), np.unique(grams([text.encode()])[0])] += 1
     bad, good = (hits[1] + 0.1) / toxic.sum(), (hits[0] + 0.5) / (~toxic).sum()
     gain = np.where((hits[1] >= 3) & (bad > 3 * good), hits[1] * np.log(bad / good), 0)
     chosen = np.argsort(-gain)[:FEATURES]
@@ -74,7 +73,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     number = np.full(BUCKETS, -1)
     number[chosen] = np.arange(len(chosen))
     feature, place, owner, base = [], [], [], 0
-    for i, (buckets, sentence, _) in enumerate(found):
+    for i, text in enumerate(texts):  # taken apart again, so that only chosen features are held
+        buckets, sentence, _ = grams([text.encode()])
         at = np.flatnonzero(number[buckets] >= 0)
         names, local = np.unique(sentence[at], return_inverse=True)
         feature.append(number[buckets[at]])
