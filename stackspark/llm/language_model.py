@@ -17,7 +17,7 @@ from stackspark.llm.arrow import pieces
 from stackspark.llm.hashing import mixed
 from stackspark.llm.shingles import word_hashes
 
-WORD_BITS, PAIR_BITS = 18, 21  # buckets: the models' size, whatever the size of the corpus
+WORD_BITS, PAIR_BITS = 18, 20  # buckets: the models' size, whatever the size of the corpus
 PRIOR = 5.0  # words of the shorter model that each context is smoothed with
 
 
@@ -76,9 +76,11 @@ def times_in_text(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, text: Column, target: Column) -> tuple[Model, Model]:
     """Models of the documents for which ``target`` holds and of all documents, counted over every whole text."""
     rows = docs.select(F.coalesce(text, F.lit("")).alias("text"), target.alias("target"))
-    counted = rows.mapInArrow(count, "bucket int, everything long, target long").groupBy("bucket").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target")).toPandas()
+    counted = rows.mapInArrow(count, "bucket int, everything long, target long").groupBy("bucket").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target"))
     dense = np.zeros((2, (1 << WORD_BITS) + (1 << PAIR_BITS)))
-    dense[:, counted["bucket"].to_numpy(np.int64)] = counted[["everything", "target"]].to_numpy(float).T
+    for batch in counted.toArrow().to_batches():
+        place = batch.column(0).to_numpy()
+        dense[0, place], dense[1, place] = batch.column(1).to_numpy(), batch.column(2).to_numpy()
     everything, chosen = dense[:, : 1 << WORD_BITS].sum(axis=1)
     return Model(dense[1]), Model(dense[0], chosen / everything if everything else 1.0)
 
