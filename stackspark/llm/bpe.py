@@ -225,7 +225,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         spelled = shared.value
         for batch in batches:
             ids = batch.column(batch.schema.names.index("ids"))
-            texts = [None if x is None else b"".join(map(spelled.__getitem__, x)).decode("utf-8", "replace") for x in (ids.slice(i, 1)[0].as_py() for i in range(len(ids)))]
+            flat, cuts = ids.values.to_numpy(), ids.offsets.to_pylist()
+            texts = [
+                b"".join(map(spelled.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace") if there else None
+                for a, b, there in zip(cuts, cuts[1:], ids.is_valid().to_pylist())
+            ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
