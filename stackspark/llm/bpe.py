@@ -8,11 +8,13 @@ before.  One walk over the trie of all distinct words therefore encodes every pr
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Iterable
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from pyspark.sql import types as T
 from stackspark.llm.arrow import map_texts
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same words where no character is above U+00FF, with its letters, numbers and blanks written out; twice as fast.
+LETTER, NUMBER, BLANK = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \\x85\\xa0"
+LATIN_WORD = re.compile(
+    f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{BLANK}{LETTER}{NUMBER}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
 KNOWN_WORDS = 300_000  # encodings a task keeps; beyond that it starts afresh
 NEVER = 1 << 60
 
@@ -126,13 +132,22 @@ class Vocabulary:
         return (left, right) not in self.joined and not self.meets(left, right)
 
 
+def split_words(text: str) -> list[str]:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return WORD.findall(text)
+    return LATIN_WORD.findall(text)
+
+
 class Encoder:
     """Encodes texts; words met before are looked up."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.size = list(map(len, vocabulary.bytes_of))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers
+        self.special_ids = {name: array("i", [i]).tobytes() for name, i in vocabulary.special.items()}
         self.allowed: dict[int, bool] = {}  # left token << 32 | right token
         self.moves: dict[int, int] = {}  # state << 8 | byte: next state
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
@@ -141,7 +156,7 @@ class Encoder:
         """Encode new words.  In sorted order they list the trie depth first: each word starts from the states of the prefix shared with the one before."""
         voc, allowed, moves = self.vocabulary, self.allowed, self.moves
         longest, shorter, size = voc.longest, voc.shorter, self.size
-        for memory, most in ((self.known, KNOWN_WORDS), (allowed, 10 * KNOWN_WORDS), (moves, 10 * KNOWN_WORDS)):
+        for memory, most in ((self.known, KNOWN_WORDS), (allowed, 4 * KNOWN_WORDS), (moves, 4 * KNOWN_WORDS)):
             if len(memory) > most:
                 memory.clear()
         last, nodes = [-1], [0]  # of each prefix on the path: its last token, its state
@@ -152,18 +167,17 @@ class Encoder:
                 shared += 1
             del last[shared + 1:], nodes[shared + 1:]
             node = nodes[-1]
-            for end in range(shared + 1, len(spelled) + 1):
-                move = node << 8 | spelled[end - 1]
-                node = moves.get(move)
-                if node is None:
-                    node = moves[move] = voc.step(move >> 8, move & 255)
+            for end, byte in enumerate(spelled[shared:], shared + 1):
+                move = node << 8 | byte
+                if move not in moves:
+                    moves[move] = voc.step(node, byte)
+                node = moves[move]
                 token = longest[node]
                 while start := end - size[token]:
                     pair = last[start] << 32 | token
-                    fits = allowed.get(pair)
-                    if fits is None:
-                        fits = allowed[pair] = voc.follows(last[start], token)
-                    if fits:
+                    if pair not in allowed:
+                        allowed[pair] = voc.follows(last[start], token)
+                    if allowed[pair]:
                         break
                     token = shorter[token]
                 last.append(token)
@@ -172,26 +186,22 @@ class Encoder:
             while at:
                 tokens.append(last[at])
                 at -= size[last[at]]
-            self.known[word] = tokens[::-1]
+            tokens.reverse()
+            self.known[word] = array("i", tokens).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
         split = []
         for text in texts:
             parts = self.special.split(text) if self.special and any(s in text for s in self.vocabulary.special) else [text]
-            split.append([(p, None) if i % 2 else (None, WORD.findall(p)) for i, p in enumerate(parts)])
+            split.append([[p] if i % 2 else split_words(p) for i, p in enumerate(parts)])
         held = self.known
-        words = set().union(*(words for parts in split for _, words in parts if words))
-        self.learn(words if len(held) > KNOWN_WORDS else [w for w in words if w not in held])
-        out = []
-        for parts in split:
-            ids: list[int] = []
-            for special, words in parts:
-                if special is not None:
-                    ids.append(self.vocabulary.special[special])
-                else:
-                    ids.extend(chain.from_iterable(map(held.__getitem__, words)))
-            out.append(ids)
-        return out
+        words = set().union(*(words for parts in split for words in parts[::2]))
+        self.learn(words if len(held) > KNOWN_WORDS else words.difference(held))
+        return [
+            b"".join([b"".join(map((self.special_ids if i % 2 else held).__getitem__, words)) for i, words in enumerate(parts)])
+            for parts in split
+        ]
 
 
 def encode(docs: DataFrame, text: Column, keep: dict[str, Column], vocabulary: Vocabulary) -> DataFrame:
@@ -207,29 +217,36 @@ def encode(docs: DataFrame, text: Column, keep: dict[str, Column], vocabulary: V
 
         def work(texts: pa.Array):
             ids = encoder.encode(texts.to_pylist())
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(offsets[-1]))
-            return None, [pa.ListArray.from_arrays(offsets, flat)]
+            offsets = np.cumsum([0, *map(len, ids)]) // 4
+            return None, [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
         return work
 
     return map_texts(docs, keep, text, "ids array<int>", start)
 
 
+def spell(ids: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    """The texts of lists of ids; ``spelled`` holds each id's bytes."""
+    joined = spelled.take(ids.values)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())]).astype(np.int64)
+    raw = pa.Array.from_buffers(
+        pa.large_binary(), len(ids), [None, pa.py_buffer(ends[ids.offsets.to_numpy()]), joined.buffers()[2] or pa.py_buffer(b"")])
+    try:
+        texts = raw.cast(pa.string())
+    except pa.ArrowInvalid:  # not all UTF-8
+        texts = pa.array([t.decode("utf-8", "replace") for t in raw.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``; bytes that are not UTF-8 become U+FFFD, and null ids give null."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes_of)
     schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(batches):
-        spelled = shared.value
+        spelled = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            ids = batch.column(batch.schema.names.index("ids"))
-            flat, cuts = ids.values.to_numpy(), ids.offsets.to_pylist()
-            texts = [
-                b"".join(map(spelled.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace") if there else None
-                for a, b, there in zip(cuts, cuts[1:], ids.is_valid().to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            texts = spell(batch.column(batch.schema.names.index("ids")), spelled)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
 
     return encoded.mapInArrow(run, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,7 +31,16 @@ def test_encoding_equals_the_tokenizers_library_and_decodes_back(docs, texts, to
     pool = ["a", "aa", "The", " ", "  ", "\n", "'ll", "22", "é", "漢", "😀", "\xa0", "<|endoftext|>", "!!", "-----", "\x00", "ing", "​"]
     rng = random.Random(2)
     mixes = ["".join(rng.choices(pool, k=12)) for _ in range(500)]
-    assert bpe.Encoder(vocabulary).encode(mixes) == [e.ids for e in library.encode_batch(mixes, add_special_tokens=False)]
+    found = [np.frombuffer(ids, np.int32).tolist() for ids in bpe.Encoder(vocabulary).encode(mixes)]
+    assert found == [e.ids for e in library.encode_batch(mixes, add_special_tokens=False)]
+
+
+def test_latin_texts_split_into_the_same_words():
+    rng = random.Random(5)
+    common = " '\n\tstrevldm1_é\xa0\x85\x1c"
+    for _ in range(20000):
+        text = "".join(chr(rng.randrange(256)) if rng.random() < 0.4 else rng.choice(common) for _ in range(rng.randrange(12)))
+        assert bpe.split_words(text) == bpe.WORD.findall(text)
 
 
 def test_fingerprints_follow_edits(spark, texts):
