@@ -121,7 +121,7 @@ def pair_counts(ids: DataFrame, band: int) -> DataFrame:
         "stack_id",
         "n_images",
         F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
-        (F.col("n_images") * (F.col("n_images") - 1) / 2).cast("long").alias("n_all"),
+        F.expr("n_images * (n_images - 1) div 2").alias("n_all"),
     )
 
 

@@ -35,13 +35,13 @@ def stack_dims(stacks: DataFrame) -> DataFrame:
     )
 
 
-def reason_expr() -> F.Column:
+def reason_expr(check_values: bool = True) -> F.Column:
     """First failing rule of a row joined to its stack dims (NULL when the row is good)."""
     max_value = F.pow(F.lit(2.0), F.col("_bit_depth")) - F.lit(1.0)
     out_of_range = F.exists(
         "pixels", lambda v: ~F.isnan(v) & ((v < F.lit(0.0)) | (v.cast("double") > max_value))
     )
-    return (
+    reason = (
         F.when(F.col("_stack_width").isNull(), F.lit("unknown_stack"))
         .when(F.col("pixels").isNull(), F.lit("null_pixels"))
         .when(F.size("pixels") != F.col("width").cast("long") * F.col("height"), F.lit("length_mismatch"))
@@ -49,20 +49,23 @@ def reason_expr() -> F.Column:
             (F.col("width") != F.col("_stack_width")) | (F.col("height") != F.col("_stack_height")),
             F.lit("header_mismatch"),
         )
-        .when(out_of_range, F.lit("out_of_range"))
     )
+    return reason.when(out_of_range, F.lit("out_of_range")) if check_values else reason
 
 
-def with_reason(images: DataFrame, stacks: DataFrame) -> DataFrame:
-    """Image rows with a ``reason`` column: NULL for good rows, else the first rule broken."""
+def with_reason(images: DataFrame, stacks: DataFrame, check_values: bool = True) -> DataFrame:
+    """Image rows with a ``reason`` column: NULL for good rows, else the first rule broken.
+
+    Without ``check_values`` pixels may lie outside the stack's value range.
+    """
     dims = stack_dims(stacks)
     joined = images.join(dims, "stack_id", "left")
-    return joined.withColumn("reason", reason_expr()).drop("_stack_width", "_stack_height", "_bit_depth")
+    return joined.withColumn("reason", reason_expr(check_values)).drop("_stack_width", "_stack_height", "_bit_depth")
 
 
-def good_images(images: DataFrame, stacks: DataFrame) -> DataFrame:
+def good_images(images: DataFrame, stacks: DataFrame, check_values: bool = True) -> DataFrame:
     """Good image rows (re-deliveries still repeated)."""
-    return with_reason(images, stacks).where(F.col("reason").isNull()).drop("reason")
+    return with_reason(images, stacks, check_values).where(F.col("reason").isNull()).drop("reason")
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[F.Column]) -> DataFrame:
@@ -81,9 +84,9 @@ def clean_images(images: DataFrame, stacks: DataFrame) -> DataFrame:
     return first_per_key(good, ["image_id"], [F.col("ingested_at").asc()]).select(*IMAGE_COLUMNS)
 
 
-def quarantine(images: DataFrame, stacks: DataFrame) -> DataFrame:
+def quarantine(images: DataFrame, stacks: DataFrame, check_values: bool = True) -> DataFrame:
     """One row per distinct bad ``image_id``: its stack and the first rule it breaks."""
-    bad = with_reason(images, stacks).where(F.col("reason").isNotNull())
+    bad = with_reason(images, stacks, check_values).where(F.col("reason").isNotNull())
     return bad.select("image_id", "stack_id", "reason").dropDuplicates(["image_id"])
 
 
@@ -92,13 +95,13 @@ def latest_first() -> list[F.Column]:
     return [F.col("acquired_at").desc_nulls_last(), F.col("image_id").desc()]
 
 
-def current_images(images: DataFrame, stacks: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_images(images: DataFrame, stacks: DataFrame, with_versions: bool = False, check_values: bool = True) -> DataFrame:
     """The current image per (stack_id, slice_index) among good rows.
 
     ``with_versions`` adds the number of distinct good image ids of the slice; it is
     computed in the same window, so it costs no second scan but ships all versions.
     """
-    good = good_images(images, stacks)
+    good = good_images(images, stacks, check_values)
     if not with_versions:
         return first_per_key(good, ["stack_id", "slice_index"], latest_first())
     by_slice = Window.partitionBy("stack_id", "slice_index")

@@ -113,7 +113,8 @@ def merge_by_stack(table: str, incoming: DataFrame, schema: str, order: list[F.C
         touched = incoming.select("stack_id").distinct()
         union = stored.join(touched, "stack_id", "left_semi").select(*columns).unionByName(incoming)
     staged = materialize(V.first_per_key(union, ["stack_id", "slice_index"], order))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stack_id").parquet(table)
+    dealt = staged.hint("rebalance", "stack_id")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stack_id").parquet(table)
     return spark.read.schema(schema).parquet(table).select(*columns)
 
 
@@ -149,11 +150,13 @@ def merge_coords(table: str, fresh: DataFrame) -> DataFrame:
 
 
 def downsample_stack_job(
-    images: DataFrame, stacks: DataFrame, stack_id: int, lo: int, hi: int, level: int, pattern: str, out_dir: str
+    images: DataFrame, stacks: DataFrame, stack_id: int, lo: int, hi: int, level: int, pattern: str, out_dir: str,
+    manifests: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Downsample slices lo <= slice_index < hi of one stack by 2^level and write them 8 bit.
 
-    Returns the committed rows (slice_index, out_path, width, height, data) and
+    With ``manifests``, only the images named by the stack's latest manifest.  Values outside the stack's
+    range are no reason to skip an image, as the result is clamped.  Returns the committed rows (slice_index, out_path, width, height, data) and
     their count.  Invalid rows of the range are written to ``out_dir/quarantine``.
     """
     if level < 0:
@@ -161,8 +164,11 @@ def downsample_stack_job(
     in_range = images.where(
         (F.col("stack_id") == F.lit(stack_id)) & (F.col("slice_index") >= lo) & (F.col("slice_index") < hi)
     )
-    S.write_table(V.quarantine(in_range, stacks), f"{out_dir}/quarantine")
-    current = V.current_images(in_range, stacks).select("slice_index", "width", "height", "pixels")
+    S.write_table(V.quarantine(in_range, stacks, check_values=False), f"{out_dir}/quarantine")
+    current = V.current_images(in_range, stacks, check_values=False)
+    if manifests is not None:
+        current = CAT.in_latest_manifest(current, manifests).where("listed")
+    current = current.select("slice_index", "width", "height", "pixels")
     small = X.downsample(current, level, encode=True)
     rows = small.select(
         "slice_index", CAT.fill_pattern(F.lit(pattern), F.col("slice_index")).alias("out_path"), "width", "height", "data"
@@ -224,6 +230,12 @@ def catalog_images(catalog: DataFrame, current: DataFrame) -> DataFrame:
     return catalog.join(store, "path").select("image_id", "width", "height", "pixels")
 
 
+def load_catalog(catalog: DataFrame, current: DataFrame, out_dir: str) -> DataFrame:
+    """Images of a catalog by its index; entries without an image are written to ``out_dir/missing``."""
+    S.write_table(catalog.join(current.select("path"), "path", "left_anti").select("image_id", "path"), f"{out_dir}/missing")
+    return catalog_images(catalog, current)
+
+
 def similarity_scores_job(
     images: DataFrame,
     stacks: DataFrame,
@@ -301,17 +313,26 @@ def matrix_rows(matrix: DataFrame, ids: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def render_images(
+    images: DataFrame, stacks: DataFrame, stack_id: int, lo: int = 0, hi: int | None = None, manifests: DataFrame | None = None
+) -> DataFrame:
+    """The images a stack is rendered from: current ones with lo <= slice_index < hi, and named by the latest manifest if any is given."""
+    one = images.where((F.col("stack_id") == F.lit(stack_id)) & (F.col("slice_index") >= lo))
+    if hi is not None:
+        one = one.where(F.col("slice_index") < hi)
+    current = V.current_images(one, stacks)
+    return current if manifests is None else CAT.in_latest_manifest(current, manifests).where("listed").drop("listed")
+
+
 def render_stack(
-    images: DataFrame, lines: DataFrame, stacks: DataFrame, stack_id: int, k: int, scans: float | None, pattern: str
+    current: DataFrame, coords: DataFrame, stacks: DataFrame, k: int, scans: float | None, pattern: str
 ) -> DataFrame:
-    """(target_id, out_path, width, height, pixels, data) of one stack's render (lazy)."""
+    """(target_id, out_path, width, height, pixels, data) of one stack's render from its images and parsed coordinates (lazy)."""
     if k < 1:
         raise ValueError("k must be at least 1")
     if scans is not None and scans < 1:
         raise ValueError("scans per section must be at least 1")
-    one = images.where(F.col("stack_id") == F.lit(stack_id))
-    current = V.current_images(one, stacks)
-    rendered = PL.render(current, lines.where(F.col("stack_id") == F.lit(stack_id)), stacks, k, scans)
+    rendered = PL.render(current, None, stacks, k, scans, coords=coords)
     encoded = X.encode_uint8(rendered)
     return encoded.select(
         "target_id",
@@ -332,20 +353,24 @@ def render_stack_job(
     scans: float | None,
     pattern: str,
     out_dir: str,
+    lo: int = 0,
+    hi: int | None = None,
+    manifests: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Render one stack, write one 8-bit image row per target, report sources without coordinate.
 
+    Sources are the slices lo <= slice_index < hi; with ``manifests``, only those that the stack's latest manifest names.
     Also writes the transform quarantine; returns the committed rows and their count.
     """
     spark = images.sparkSession
     stack_lines = lines.where(F.col("stack_id") == F.lit(stack_id))
-    _, bad = C.ingest_transforms(stack_lines)
+    coords, bad = C.ingest_transforms(stack_lines)
+    coords = materialize(coords)
     S.write_table(bad, f"{out_dir}/transform_quarantine")
-    current = V.current_images(images.where(F.col("stack_id") == F.lit(stack_id)), stacks)
-    coords = PL.coordinates(stack_lines)
+    current = render_images(images, stacks, stack_id, lo, hi, manifests)
     missing = current.select("stack_id", "slice_index", "image_id").join(coords, ["stack_id", "slice_index"], "left_anti")
     S.write_table(missing, f"{out_dir}/sources_without_coordinate")
-    rows = render_stack(images, lines, stacks, stack_id, k, scans, pattern)
+    rows = render_stack(current, coords, stacks, k, scans, pattern)
     S.write_table(rows, f"{out_dir}/targets")
     committed = S.read_back(spark, f"{out_dir}/targets", rows.columns)
     return committed, committed.count()
@@ -365,14 +390,16 @@ def render_resume(
 ) -> tuple[DataFrame, int]:
     """Resumable render: targets are written in ``parts`` hash parts, each its own committed write.
 
-    Committed parts are found by their commit marker; a restart renders only the
-    targets not yet in a committed part.  ``stop_after`` stops after that many
+    Committed parts are found by their commit marker; a restart renders the stack
+    again and writes only the targets not yet in a committed part.  ``stop_after`` stops after that many
     parts (as a crash would).  Returns all committed rows and the number of
     targets written by this run.
     """
     spark = images.sparkSession
     done = S.committed_parts(spark, out_dir)
-    rows = materialize(render_stack(images, lines, stacks, stack_id, k, scans, pattern).select("target_id", "out_path", "data"))
+    coords = PL.coordinates(lines.where(F.col("stack_id") == F.lit(stack_id)))
+    rendered = render_stack(render_images(images, stacks, stack_id), coords, stacks, k, scans, pattern)
+    rows = materialize(rendered.select("target_id", "out_path", "data"))
     if done:
         committed_ids = spark.read.parquet(*done).select("target_id")
         todo = rows.join(committed_ids, "target_id", "left_anti")
@@ -458,12 +485,19 @@ def _keyed_by_request(df: DataFrame, reqs: DataFrame) -> DataFrame:
     return df.join(ids, "stack_id").drop("stack_id").withColumnRenamed("_rid", "stack_id")
 
 
+def _requested_images(current: DataFrame, manifests: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Images keyed by request: all of its stack, or those named by the latest manifest if the request says so."""
+    keyed = _keyed_by_request(CAT.in_latest_manifest(current, manifests), reqs)
+    chosen = keyed.join(_request_params(reqs, "from_manifest"), "stack_id").where(F.col("listed") | ~F.col("from_manifest"))
+    return chosen.drop("listed", "from_manifest")
+
+
 def _request_params(reqs: DataFrame, *cols: str) -> DataFrame:
     return reqs.select(F.col("request_id").alias("stack_id"), *cols)
 
 
-def _run_downsample(current: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
-    rows = _keyed_by_request(current.select("stack_id", "slice_index", "width", "height", "pixels"), reqs)
+def _run_downsample(current: DataFrame, manifests: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
+    rows = _requested_images(current.select("stack_id", "slice_index", "path", "width", "height", "pixels"), manifests, reqs)
     rows = rows.join(_request_params(reqs, "level"), "stack_id")
     small = X.downsample(rows, "level", encode=True)
     S.write_table(
@@ -509,7 +543,9 @@ def _run_similarity(current: DataFrame, manifests: DataFrame, reqs: DataFrame, o
     return _written_counts(spark, out), accepted.select(F.col("stack_id").alias("request_id"))
 
 
-def _run_render(current: DataFrame, lines: DataFrame, stacks: DataFrame, reqs: DataFrame, out: str) -> DataFrame:
+def _run_render(
+    current: DataFrame, manifests: DataFrame, lines: DataFrame, stacks: DataFrame, reqs: DataFrame, out: str
+) -> DataFrame:
     spark = current.sparkSession
     k_max = reqs.agg(F.max("k")).first()[0]
     if k_max is None:
@@ -520,7 +556,7 @@ def _run_render(current: DataFrame, lines: DataFrame, stacks: DataFrame, reqs: D
     # Lines are parsed per stack (their ids are unique there), then copied per request.
     coords = PL.coordinates(lines.join(reqs.select("stack_id").distinct(), "stack_id", "left_semi"))
     rendered = PL.render(
-        _keyed_by_request(current, reqs),
+        _requested_images(current, manifests, reqs),
         None,
         pseudo_stacks,
         int(k_max),
@@ -593,16 +629,21 @@ def run_requests(
     checked = materialize(checked)
     run = f"{out_dir}/run-{len(done_parts):04d}"
     valid = checked.where(F.col("valid"))
-    current = V.current_images(images.join(valid.select("stack_id").distinct(), "stack_id", "left_semi"), stacks)
+    wanted = images.join(valid.select("stack_id").distinct(), "stack_id", "left_semi")
+    current = V.current_images(wanted, stacks)
 
     def of(job: str, *cols: str) -> DataFrame:
         return valid.where(F.col("job") == job).select("request_id", "stack_id", *cols)
 
-    ds_counts = _run_downsample(current, of("downsample", "level"), f"{run}/downsample")
+    ds_counts = _run_downsample(
+        V.current_images(wanted, stacks, check_values=False), manifests, of("downsample", "level", "from_manifest"), f"{run}/downsample"
+    )
     sim_counts, accepted = _run_similarity(
         current, manifests, of("similarity", "level", "range_len", "from_manifest"), f"{run}/similarity"
     )
-    render_counts = _run_render(current, lines, stacks, of("render", "k", "scans_per_section"), f"{run}/render")
+    render_counts = _run_render(
+        current, manifests, lines, stacks, of("render", "k", "scans_per_section", "from_manifest"), f"{run}/render"
+    )
     counts = ds_counts.unionByName(sim_counts).unionByName(render_counts)
     sim_ok = accepted.withColumn("_accepted", F.lit(True))
     done_now = (

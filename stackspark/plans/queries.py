@@ -166,12 +166,13 @@ def manifest_missing_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_images(spark: SparkSession, root: str) -> DataFrame:
-    catalog = catalog_manifest(spark, root)
-    return J.catalog_images(catalog, _current(spark, root, HOT_STACK))
+    """Images named by the latest manifest; positions without an image are written as a report."""
+    return J.load_catalog(catalog_manifest(spark, root), _current(spark, root, HOT_STACK), new_output_dir(spark, "load_images"))
 
 
 def load_images_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return J.catalog_images(catalog_format(spark, root), _current(spark, root, HOT_STACK))
+    """Images named by the stack's pattern; indexes without an image are written as a report."""
+    return J.load_catalog(catalog_format(spark, root), _current(spark, root, HOT_STACK), new_output_dir(spark, "load_images_pattern"))
 
 
 def transform_slice(spark: SparkSession, root: str) -> DataFrame:
@@ -224,8 +225,10 @@ def tile_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 def untile_images(spark: SparkSession, root: str) -> DataFrame:
+    """Images put together from chunks; those with missing or repeated chunks are written as a report."""
     tiles = TL.tile(_current(spark, root).select("image_id", "pixels"), UNTILE_CHUNK)
-    images, _ = TL.untile(tiles)
+    images, broken = TL.untile(tiles)
+    S.write_table(broken, f"{new_output_dir(spark, 'untile_images')}/broken")
     return images
 
 

@@ -46,6 +46,13 @@ def slice_tokens(tokens: DataFrame, start: int = 0, stop: int | None = None) ->
     return kept.withColumn("position", F.col("position") - lo)
 
 
+def in_latest_manifest(images: DataFrame, manifests: DataFrame) -> DataFrame:
+    """``images`` with ``listed``: whether the latest manifest of their stack names their path."""
+    names = manifest_tokens(latest_manifests(manifests)).select("stack_id", F.col("name").alias("path")).distinct()
+    joined = images.join(names.withColumn("_named", F.lit(True)), ["stack_id", "path"], "left")
+    return joined.select(*images.columns, F.col("_named").isNotNull().alias("listed"))
+
+
 def latest_manifests(manifests: DataFrame) -> DataFrame:
     """Per stack the manifest with the latest ``uploaded_at``, tie highest ``manifest_id``."""
     w = Window.partitionBy("stack_id").orderBy(F.col("uploaded_at").desc(), F.col("manifest_id").desc())

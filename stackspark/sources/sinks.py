@@ -15,10 +15,15 @@ from stackspark.sources.catalogs import fill_pattern
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Write ``df`` as Parquet.
+
+    Rows are first dealt out by the partition columns, so that a task writes to few folders; Spark splits a large
+    folder over several tasks and lets one task write many small ones.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
