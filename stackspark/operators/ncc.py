@@ -7,8 +7,8 @@ below) the six additive statistics are n, Sa, Saa, Sb, Sbb, Sab and
 
 NULL when n = 0 or a variance term is <= 1e-12 of its n*S2 term.
 
-Execution: images are bucketed by index exactly like ``pairs.band_pairs``; each
-image is shuffled once per bucket that can reach it (D + 1 copies) and one Arrow
+Execution: images are bucketed by index like in ``pairs.band_pairs``; each
+image is shuffled once for its bucket and once per lower bucket with an index in its band, and one Arrow
 task per (group, bucket[, chunk]) computes all statistics of its bucket with six
 masked matrix products.  With ``tile_len`` the images are split into chunks first,
 one task handles one chunk of every image of a bucket, and the per-chunk
@@ -33,7 +33,7 @@ STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
 
 # Target memory of one comparison group (dense float64 pixel block of its images).
 GROUP_BYTES = 256 * 1024 * 1024
-MAX_BUCKET = 1024
+MIN_BUCKET, MAX_BUCKET = 16, 1024  # indexes in a group; small bands share groups, as a call for each image would cost more than it compares
 
 
 def ncc_column(prefix: str = "") -> F.Column:
@@ -50,7 +50,7 @@ def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
     if block:
         return block
     fit = max(1, GROUP_BYTES // (8 * 4 * max(1, pixels_per_row)))
-    return max(1, min(band - 1, MAX_BUCKET, fit))
+    return min(max(band - 1, MIN_BUCKET), MAX_BUCKET, fit)
 
 
 def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
@@ -118,7 +118,7 @@ def pair_statistics(
     if per_group:
         fit = max(1, GROUP_BYTES // (8 * 4 * max(1, tile_len)))
         cap = min(MAX_BUCKET, fit) if not block else block
-        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(1)), F.lit(cap)) if not block else F.lit(block)
+        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(cap)) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
     else:
         width_i = bucket_for(band, tile_len, block)
@@ -127,6 +127,7 @@ def pair_statistics(
         base.withColumn("_d", F.explode(F.sequence(F.lit(0).cast("long"), depth_col)))
         .withColumn("_g", F.floor(F.col("_idx") / width_col).cast("long") - F.col("_d"))
         .withColumn("_left", F.col("_d") == 0)
+        .where(F.col("_left") | (F.col("_idx") - (F.col("_g") + 1) * width_col + 1 < (F.col("_band") if per_group else F.lit(band))))
         .drop("_d")
     )
     kernel_keys = group_keys + ["_g"]

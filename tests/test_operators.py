@@ -378,3 +378,14 @@ def test_strict_lookup_needs_and_checks_the_sources(spark):
     with pytest.raises(ValueError, match="without coordinate"):
         M.lookup_join(images, weights, sources=images.limit(1))
     assert M.lookup_join(images, weights, sources=images).count() == 1
+
+
+def test_small_bands_score_the_same_pairs_in_wide_groups_as_in_single_ones(spark):
+    rng = np.random.default_rng(3)
+    rows = [(1, i, rng.random(6).tolist()) for i in range(50) if i != 16]
+    images = spark.createDataFrame(rows, "stack_id long, slice_index int, pixels array<float>").withColumn("band", F.lit(4))
+    single = {(r.i, r.j): r.ncc for r in N.pairwise_ncc(images, 4, block=1).collect()}
+    assert set(single) == {(i, j) for _, i, _ in rows for _, j, _ in rows if 0 < j - i < 4}
+    assert N.bucket_for(4, 100) > 4
+    for band in (4, "band"):
+        assert {(r.i, r.j): pytest.approx(r.ncc) for r in N.pairwise_ncc(images, band).collect()} == single
