@@ -19,45 +19,59 @@ from stackspark.llm.arrow import pieces
 from stackspark.llm.hashing import Spans, mixed, sliding_min
 
 K, S = 32, 8
-SHORT = np.uint64(0x9FB21C651E98DF25)
+FINE_K, FINE_S = 6, 3  # windows that short texts have as well
+FINE_BELOW = 2 * (2 * K - S - 1)  # characters; a text of half as many has an anchor for certain
+FINE = np.uint64(1 << 63)  # marks the anchors of fine windows, in the top bit of the position
+WHOLE = np.uint64(0x9FB21C651E98DF25)
 
 
-def fingerprint_all(texts: list[str]) -> list[str]:
-    """One fingerprint for each text: base64 of its anchors, each a 32-bit position and the 32-bit hash of its window.
+def syncmers(texts: list[str], width: int, inner: int) -> list[np.ndarray]:
+    """The anchors of each text: positions, and 32-bit hashes of the windows of ``width`` characters there.
 
-    A text shorter than K is one anchor, the hash of the whole; an empty text has none.  Codes are hashed over all texts at once,
-    and windows that cross from one text into the next are left out.
+    Codes are hashed over all texts at once, and windows that cross from one text into the next are left out.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
-    starts = ends - sizes
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    if len(codes) < width:
+        return [np.zeros(0, np.uint64)] * len(texts)
     spans = Spans(codes)
-    anchors = np.zeros(0, np.int64)
-    if len(codes) >= K:
-        inner = spans.windows(S)
-        least = sliding_min(inner, K - S + 1)
-        anchors = np.flatnonzero((inner[: len(least)] == least) | (inner[K - S:] == least))
-        anchors = anchors[anchors + K <= ends[np.searchsorted(ends, anchors, side="right")]]
+    hashes = spans.windows(inner)
+    least = sliding_min(hashes, width - inner + 1)
+    anchors = np.flatnonzero((hashes[: len(least)] == least) | (hashes[width - inner:] == least))
+    anchors = anchors[anchors + width <= ends[np.searchsorted(ends, anchors, side="right")]]
     owner = np.searchsorted(ends, anchors, side="right")
-    hashes = spans.of(anchors, anchors + K) >> np.uint64(32)
-    packed = ((anchors - starts[owner]).astype(np.uint64) << np.uint64(32)) | hashes
+    packed = ((anchors - (ends - sizes)[owner]).astype(np.uint64) << np.uint64(32)) | (spans.of(anchors, anchors + width) >> np.uint64(32))
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    whole = mixed(spans.raw(starts, ends) ^ SHORT) >> np.uint64(32)
-    return [
-        base64.b64encode((packed[cuts[i]:cuts[i + 1]] if sizes[i] >= K else whole[i:i + 1]).astype(">u8").tobytes()).decode() if sizes[i] else ""
-        for i in range(len(texts))
-    ]
+    return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def fingerprint_all(texts: list[str]) -> list[str]:
+    """One fingerprint for each text: base64 of its anchors, each a 32-bit position and the 32-bit hash of its window.
+
+    A short text can lie between two anchors, so texts below FINE_BELOW characters also have those of finer windows.  One that
+    has none of these either is one anchor, the hash of the whole.  Only an empty text has no anchors.
+    """
+    found = syncmers(texts, K, S)
+    short = [i for i, t in enumerate(texts) if 0 < len(t) < FINE_BELOW]
+    for i, fine in zip(short, syncmers([texts[i] for i in short], FINE_K, FINE_S)):
+        if not len(fine):
+            codes = np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), np.uint32)
+            fine = mixed(Spans(codes).raw(np.array([0]), np.array([len(codes)])) ^ WHOLE) >> np.uint64(32)
+        found[i] = np.concatenate([found[i], fine | FINE])
+    return [base64.b64encode(x.astype(">u8").tobytes()).decode() for x in found]
 
 
 def likeness(one: str, other: str) -> float:
     """Share of anchors, of the longer fingerprint, that match at the commonest shift.
 
-    1 for equal fingerprints, two empty ones included.
+    Two short texts are compared by their fine windows, others by the wide ones.  1 for equal fingerprints, two empty ones included.
     """
     if one == other:
         return 1.0
     a, b = (np.frombuffer(base64.b64decode(x), ">u8").astype(np.uint64) for x in (one, other))
+    fine = len(a) and len(b) and a[-1] >= FINE and b[-1] >= FINE
+    a, b = (x[x >= FINE] ^ FINE if fine else x[x < FINE] for x in (a, b))
     if not len(a) or not len(b):
         return 0.0
     low = np.uint64(0xFFFFFFFF)

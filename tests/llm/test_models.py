@@ -62,6 +62,19 @@ def test_anchors_depend_on_their_window_alone():
     assert fingerprints.likeness(alone, fingerprints.fingerprint_all([text[5:]])[0]) > 0.98
 
 
+def test_short_texts_are_told_apart_and_follow_edits():
+    rng = random.Random(8)
+    for size in [*range(1, 130), *range(32, 55)]:
+        text, other = ("".join(rng.choices("abcdefghijklmnop é漢", k=size)) for _ in range(2))
+        one, two, none = fingerprints.fingerprint_all([text, other, ""])
+        assert one and not none and fingerprints.likeness(one, none) == 0
+        if size > 5:
+            assert fingerprints.likeness(one, two) < 0.5
+        if size >= 32:
+            longer = fingerprints.fingerprint_all([text + "xy"])[0]
+            assert fingerprints.likeness(one, longer) > 0.5
+
+
 def test_toxic_documents_and_their_sentences_are_found(spark, no_docs):
     rng = random.Random(4)
     words = ["mela", "toru", "kipo", "sane", "liru", "vado", "nemi", "pola"]
