@@ -113,3 +113,22 @@ def test_licence_notices_are_placed_and_told_apart(spark):
     assert {i: r.license for i, r in got.items()} == {0: "MIT", 4: "Apache-2.0", 5: "GPL-2.0"}
     assert texts[0][got[0].start:got[0].end] == "Released under the MIT License."
     assert (got[0].n_different, got[4].n_different) == (0, 1)
+
+
+def test_titles_headers_and_full_texts_of_licences_are_found_across_lines():
+    apache = "\n".join(f"# {line.strip()}" for line in licenses.WORDINGS["Apache-2.0"][3].splitlines())
+    full = licenses.full_text("MIT")[0].replace("<year> <copyright holders>", "2020 Someone")
+    clause = "Redistributions of source code must retain the above copyright notice, this list of\n * conditions and the following disclaimer."
+    texts = [
+        f"é import os\n{apache}\nimport sys", "# MIT License", "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.",
+        f"Words before.\n{full}\nWords after.", f" * {clause}", licenses.full_text("GPL-2.0")[0], licenses.full_text("CC-BY-4.0")[0],
+        "Released under the Foo License.", "In order to use the work, any person who wants a copy of the book has to ask the author for it in writing.",
+    ]
+    found: dict[int, list] = {}
+    for i, name, start, end, *_ in licenses.Scanner(licenses.NOTICES).scan(texts):
+        found.setdefault(i, []).append((name, texts[i][start:end]))
+    assert {i: {name for name, _ in hits} for i, hits in found.items() if i != 4} == {
+        0: {"Apache-2.0"}, 1: {"MIT"}, 2: {"MPL-2.0"}, 3: {"MIT"}, 5: {"GPL-2.0"}, 6: {"CC-BY-4.0"}}
+    assert found[0][0][1].startswith("Licensed under") and found[0][0][1].endswith("under the License.")
+    assert found[3][-1][1].endswith("DEALINGS IN THE SOFTWARE.")
+    assert found[4][0][0].startswith("BSD") and found[4][0][1] == clause
