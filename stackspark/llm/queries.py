@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stackspark.llm import bpe, jaccard_join, language_model, licenses, mixing, quality_rules, repeated_strings, sharding, text, toxicity
+from stackspark.operators.common import materialize
 from stackspark.sources.tables import read_table
 
 SHARDS = 40
@@ -80,9 +81,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     """How much better a model of good documents predicts each document than a model of all documents does."""
     docs = read_table(spark, root, "documents")
     good = read_table(spark, root, "labels").filter("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    target = F.coalesce("good", F.lit(False))
-    return language_model.score(marked, F.col("text"), target, {"doc_id": F.col("doc_id")}, language_model.train(marked, F.col("text"), target))
+    marked = docs.select("doc_id", "text").join(jaccard_join.beside(materialize(good)).withColumn("good", F.lit(True)), "doc_id", "left")
+    return language_model.score(marked, F.col("text"), F.coalesce("good", F.lit(False)), {"doc_id": F.col("doc_id")})
 
 
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -97,12 +98,45 @@ def test_language_models_prefer_texts_like_the_target(spark):
     kinds = [["mela", "toru", "kipo", "sane"], ["liru", "vado", "nemi", "pola"]]
     rows = [(i, " ".join(rng.choices(kinds[i % 2], k=50)), i % 2 == 0 and i < 100) for i in range(200)] + [(200, None, False), (201, " ", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
-    models = language_model.train(docs, F.col("text"), F.col("good"))
-    got = {r.doc_id: r for r in language_model.score(docs, F.col("text"), F.col("good"), ids(), models).collect()}
+    got = {r.doc_id: r for r in language_model.score(docs, F.col("text"), F.col("good"), ids()).collect()}
     assert got[200].score is None and got[201].score is None and got[200].n_words == 0
     assert max(got[i].score for i in range(0, 200, 2)) < min(got[i].score for i in range(1, 200, 2))
 
 
+def test_each_word_and_pair_has_its_own_count(spark, no_docs, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1 << 20)
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(400_000)}" for _ in range(20_000)) for _ in range(30)] + ["a b a b c", "b a b", "c"]
+    good = [i % 3 == 0 for i in range(len(texts))]
+    words = [t.split() for t in texts]
+    singles, pairs = ([Counter(), Counter()] for _ in range(2))
+    for w, g in zip(words, good):
+        for model in (0, 1) if g else (1,):
+            singles[model].update(w)
+            pairs[model].update(zip(w, w[1:]))
+    totals = [sum(c.values()) for c in singles]
+
+    def loss(i: int, model: int) -> float:
+        w, unit, counted = words[i], (1, totals[0] / totals[1])[model], model or good[i]
+        own, own_pairs = (Counter(w), Counter(zip(w, w[1:]))) if counted else (Counter(), Counter())
+        out = 0.0
+        for n, x in enumerate(w):
+            chance = ((singles[model][x] - own[x]) * unit + 1) / ((totals[model] - len(w) * bool(counted)) * unit + len(singles[1]))
+            if n:
+                before = (singles[model][w[n - 1]] - own[w[n - 1]]) * unit
+                both = (pairs[model][w[n - 1], x] - own_pairs[w[n - 1], x]) * unit
+                chance = (both + language_model.PRIOR * chance) / (before + language_model.PRIOR)
+            out -= np.log(chance)
+        return out / len(w)
+
+    docs = spark.createDataFrame(list(zip(range(len(texts)), texts, good)), "doc_id long, text string, good boolean")
+    got = {r.doc_id: r for r in language_model.score(docs, F.col("text"), F.col("good"), ids()).collect()}
+    assert len(got) == len(texts)
+    for i in (0, 1, 30, 31, 32):
+        assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(i, 0), loss(i, 1)))
+    assert language_model.score(no_docs, F.col("text"), F.lit(True), ids()).count() == 0
+
+
 def test_licence_notices_are_placed_and_told_apart(spark):
     texts = [
         "Some words.\nReleased under the MIT License.\nMore words.", "Ask for a driving license at the office.", None, "",
