@@ -1,12 +1,10 @@
-"""Remove long strings that already occur earlier in a corpus, by ranking the strings at text positions.
-
-Prefix doubling sorts all positions by the first bytes that follow, then by twice as many, until each
-position is unique or its string is long enough.  Here the first round ranks only anchors: in every string of LENGTH
-bytes, the position of its least ANCHOR-byte hash.  Equal strings have equal anchors, so a string
-whose anchor is unique is unique.  The second round ranks the whole stretch of text
-in which an anchor is the least.  The last ranks the single strings of LENGTH bytes, and only around
-anchors whose stretches differ.  About 3 in 100 positions enter the first sort, where plain doubling would sort
-every byte several times.
+"""Remove long strings that already occur earlier in a corpus, by hashing text around anchors.
+
+Every string of LENGTH bytes has an anchor: the position of its least ANCHOR-byte hash.  Equal strings have equal
+anchors, so a string whose anchor is unique is unique.  Anchors are grouped by their hash, then by the hash of the
+whole stretch of text in which they are the least.  Single strings of LENGTH bytes are compared only around
+anchors whose stretches differ.  About 3 in 100 positions are grouped, where prefix doubling would sort every byte several
+times.
 """
 
 from __future__ import annotations
