@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stackspark.llm import bpe, jaccard_join, language_model, licenses, mixing, quality_rules, repeated_strings, sharding, text, toxicity
+from stackspark.llm import bpe, collocations, jaccard_join, language_model, licenses, mixing, quality_rules, repeated_strings, sharding, text, toxicity
 from stackspark.operators.common import materialize
 from stackspark.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents, with their place and their differences from the usual wording."""
     return licenses.scan(read_table(spark, root, "documents"), F.col("text"), {"doc_id": F.col("doc_id")}, licenses.NOTICES)
+
+
+def find_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, among those that occur 100 times or more."""
+    return collocations.best_phrases(read_table(spark, root, "documents"), F.col("lang"), F.col("text"))
