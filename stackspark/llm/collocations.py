@@ -23,7 +23,6 @@ from stackspark.llm.shingles import LOWER
 from stackspark.operators.common import materialize
 
 LONGEST = 5
-BATCH_BYTES = 4 << 20
 SLOTS_LOG2 = 27  # bits in a set of hashes sent to all tasks: 16 MB at any corpus size; a fuller set prunes less
 GROWTH = 16  # how much more frequent the words of the next round may be while a language's list is short
 STOP = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -71,7 +70,7 @@ class Words:
 def count_short(batches):
     """Counts by hash of the words and pairs of each batch (pairs without their language), and the number of words (without a hash)."""
     for batch in batches:
-        for part in pieces(batch, 1, BATCH_BYTES):
+        for part in pieces(batch, 1):
             words = Words(part.column(0), part.column(1))
             single = words.hashes(np.arange(len(words.low)), 1)
             found = [(None, *np.unique(words.hashes(words.together(), 2), return_counts=True))]
@@ -101,7 +100,7 @@ def marks_of(grams: DataFrame) -> np.ndarray:
 def grow(batches, frequent: np.ndarray, ends: np.ndarray):
     """Counts of the phrases whose pairs are all frequent and whose first or last word is in ``ends``."""
     for batch in batches:
-        for part in pieces(batch, 1, BATCH_BYTES):
+        for part in pieces(batch, 1):
             words = Words(part.column(0), part.column(1))
             end = within(ends, words.hashes(np.arange(len(words.low)), 1))
             pair = words.together()
