@@ -144,7 +144,7 @@ def best_phrases(docs: DataFrame, lang: Column, text: Column, keep: int = 2000,
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     grams = materialize(
-        rows.mapInArrow(count_short, "lang string, gram long, times long")
+        rows.mapInArrow(count_short, "lang string, gram long, times long").repartition("gram")  # most pairs are rare: adding up before the shuffle only takes memory
         .groupBy("lang", "gram").agg(F.sum("times").alias("times")).filter(f"gram IS NULL OR times >= {least}"))
     words = grams.filter("lang IS NOT NULL AND gram IS NOT NULL")
     most = words.groupBy("lang").agg(F.max("times").alias("most"))
@@ -156,6 +156,7 @@ def best_phrases(docs: DataFrame, lang: Column, text: Column, keep: int = 2000,
         phrases = materialize(
             rows.mapInArrow(lambda batches, ends=ends: grow(batches, frequent.value, ends.value), "lang string, phrase string, size int, times long")
             .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).filter(f"times >= {least}"))
+        ends.destroy()
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
         ranked = materialize(score(phrases, open_).withColumn("rank", F.row_number().over(order).cast("long")).filter(f"rank <= {keep}"))
         last = ranked.filter(f"rank = {keep}").select("lang", F.col("score").alias("last"))
@@ -164,4 +165,5 @@ def best_phrases(docs: DataFrame, lang: Column, text: Column, keep: int = 2000,
         state = materialize(open_.join(last, "lang", "left").withColumn("needed", F.least(needed, "most")))
         done.append(ranked.join(state.filter("needed <= limit").select("lang"), "lang", "left_semi").select(done[0].columns))
         open_ = state.filter("needed > limit").select("lang", "n", "most", F.col("needed").alias("limit"))
+    frequent.destroy()
     return reduce(DataFrame.union, done)
