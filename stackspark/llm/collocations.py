@@ -158,7 +158,7 @@ def best_phrases(docs: DataFrame, lang: Column, text: Column, keep: int = 2000,
             .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).filter(f"times >= {least}"))
         ends.destroy()
         order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = materialize(score(phrases, open_).withColumn("rank", F.row_number().over(order).cast("long")).filter(f"rank <= {keep}"))
+        ranked = materialize(score(phrases, open_).withColumn("rank", F.row_number().over(order)).filter(f"rank <= {keep}").withColumn("rank", F.col("rank").cast("long")))
         last = ranked.filter(f"rank = {keep}").select("lang", F.col("score").alias("last"))
         # A word above `needed` can't be part of a phrase that reaches the last score.
         needed = F.coalesce(F.expr("CAST((1000 * CAST(n AS decimal(20,0))) div last AS long)"), F.col("limit") * GROWTH)
