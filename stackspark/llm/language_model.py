@@ -22,7 +22,7 @@ from stackspark.llm.hashing import mixed
 from stackspark.llm.shingles import word_hashes
 from stackspark.operators.common import materialize
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 RANGES = 1024  # of hashes, at least; each is added up by itself
 PRIOR = 5.0  # words of the shorter model that each context is smoothed with
 PAIR = np.uint64(1)  # the lowest bit tells pairs from words
@@ -78,8 +78,11 @@ def in_blocks(batches):
 
 
 def opened(rows: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a block, with the hashes and bounds that ``grams`` gives; texts are hashed a piece at a time, as that takes many times their size."""
     table = pa.ipc.open_stream(rows).read_all()
-    return table, *grams(table.column(0).to_pylist())
+    found = [grams(piece.column(0).to_pylist()) for piece in table.to_batches()]
+    sizes = np.concatenate([np.diff(firsts) for _, _, firsts in found])
+    return table, np.concatenate([w for w, _, _ in found]), np.concatenate([p for _, p, _ in found]), np.concatenate([[0], np.cumsum(sizes)])
 
 
 def count_blocks(batches, ranges: int):
@@ -88,10 +91,13 @@ def count_blocks(batches, ranges: int):
         for block, rows in zip(batch.column(0), batch.column(1)):
             table, words, pairs, firsts = opened(rows.as_py())
             target = np.repeat(np.asarray(table.column(1).to_pylist(), bool), np.diff(firsts))
-            names, w, p = distinct(words, pairs)
             paired = (pairs & PAIR) > 0
-            which, chosen = np.concatenate([w, p[paired]]), np.concatenate([target, target[paired]])
-            times = np.bincount(which, minlength=len(names)), np.bincount(which[chosen], minlength=len(names))
+            found, chosen = np.concatenate([words, pairs[paired]]), np.concatenate([target, target[paired]])
+            names, everything = np.unique(found, return_counts=True)
+            near, often = np.unique(found[chosen], return_counts=True)
+            times = everything, np.zeros(len(names), np.int64)
+            times[1][np.searchsorted(names, near)] = often
+            del table, words, pairs, firsts, target, paired, found, chosen
             place = ((names >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
             cuts = np.searchsorted(place, np.arange(ranges + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts))
@@ -140,11 +146,12 @@ def score(docs: DataFrame, text: Column, target: Column, keep: dict[str, Column]
 
     The models are those of the documents for which ``target`` holds and of all documents, counted over every whole text.  Each text
     is scored as if it had not been counted, so documents of the target have no advantage from knowing
-    themselves.  Texts without words have null losses and a null score.
+    themselves.  Texts without words have null losses and a null score.  Repeated rows count each time, an empty table gives
+    an empty result, and ``keep`` columns may have any names.
     """
-    frame = docs.select(F.coalesce(text, F.lit("")).alias("_text"), target.alias("_target"), *[c.alias(n) for n, c in keep.items()])
+    frame = docs.select(F.coalesce(text, F.lit("")).alias("_text"), target.alias("_target"), *[c.alias(f"_k{i}") for i, c in enumerate(keep.values())])
     blocks = materialize(frame.mapInArrow(in_blocks, "block long, rows binary"))
-    ranges = max(RANGES, blocks.count() // 8)
+    ranges = max(RANGES, blocks.count() // 16)
     counts = blocks.mapInArrow(lambda batches: count_blocks(batches, ranges), "range int, block long, steps binary, everything binary, target binary")
     totals = materialize(counts.groupBy("range").applyInArrow(
         add_up, "range int, block long, everything binary, target binary, vocabulary long, n_everything long, n_target long"))
@@ -171,4 +178,4 @@ def score(docs: DataFrame, text: Column, target: Column, keep: dict[str, Column]
         return pa.table([*table.columns[2:], *scores], names=schema.names)
 
     totals = totals.select("block", "range", "everything", "target")
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(run, schema).withColumnsRenamed({f"_k{i}": n for i, n in enumerate(keep)})
