@@ -225,8 +225,8 @@ def similarity_catalog(
 
 
 def catalog_images(catalog: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows of ``current`` matched to catalog entries by exact path, keyed by catalog index."""
-    store = current.select("path", "width", "height", "pixels")
+    """Images of one stack matched to catalog entries by exact path, keyed by catalog index."""
+    store = CAT.by_path(current).select("path", "width", "height", "pixels")
     return catalog.join(store, "path").select("image_id", "width", "height", "pixels")
 
 
@@ -247,11 +247,11 @@ def similarity_scores_job(
     level: int = 0,
     band: int | None = None,
     all_present: bool = False,
-) -> tuple[DataFrame, DataFrame, int]:
+) -> tuple[DataFrame, DataFrame, int, int]:
     """Sparse banded NCC of a stack's catalog after 0 -> NaN and downsampling.
 
-    Returns (scores (i, j, n, ncc), missing catalog indexes, size).  ``band``
-    defaults to size - 1; a larger band is rejected.
+    Returns (scores (i, j, n, ncc), missing catalog indexes, band, size).  ``band``
+    defaults to size - 1, so a catalog of one image has no pairs; a larger band is rejected.
     """
     stack_images = images.where(F.col("stack_id") == F.lit(stack_id))
     if hi is None:
@@ -262,16 +262,16 @@ def similarity_scores_job(
     size = catalog.count()
     if band is None:
         band = size - 1
+    elif band < 1:
+        raise ValueError("range must be at least 1")
     if band > size - 1:
         raise ValueError(f"range {band} is larger than size - 1 = {size - 1}")
-    if band < 1:
-        raise ValueError("range must be at least 1")
     found = catalog_images(catalog, current)
     missing = catalog.join(found.select("image_id"), "image_id", "left_anti")
     keyed = found.withColumnRenamed("image_id", "slice_index").withColumn("stack_id", F.lit(stack_id).cast("bigint"))
     prepared = PL.prepared_for_similarity(keyed, level)
     scores = N.pairwise_ncc(prepared, band, keys=["stack_id"], index="slice_index")
-    return scores.select("i", "j", "n", "ncc"), missing, band
+    return scores.select("i", "j", "n", "ncc"), missing, band, size
 
 
 def dense_matrix(scores: DataFrame, ids: DataFrame, band: int) -> DataFrame:
@@ -531,7 +531,7 @@ def _run_similarity(current: DataFrame, manifests: DataFrame, reqs: DataFrame, o
     accepted = params.where(
         (F.col("range_len") >= 1) & (F.col("range_len") <= F.coalesce(F.col("_size"), F.lit(0)) - 1)
     ).select("stack_id", "level", "range_len")
-    pixels = _keyed_by_request(store.select("stack_id", "path", "width", "height", "pixels"), reqs)
+    pixels = _keyed_by_request(CAT.by_path(current).select("stack_id", "path", "width", "height", "pixels"), reqs)
     found = catalog.join(pixels, ["stack_id", "path"]).join(accepted, "stack_id")
     prepared = X.downsample(X.replace_value(found, 0.0, float("nan")), "level").select(
         "stack_id", "slice_index", "pixels", "range_len"

@@ -23,6 +23,7 @@ from stackspark.operators import validate as V
 from stackspark.operators.common import materialize
 from stackspark.plans import jobs as J
 from stackspark.plans import pipelines as PL
+from stackspark.plans import stack_jobs as SJ
 from stackspark.session import new_output_dir
 from stackspark.sources import catalogs as CAT
 from stackspark.sources import sinks as S
@@ -45,6 +46,7 @@ EMBED_BAND = 5
 UPSERT_CUT = "2026-05-15 00:00:00"
 QUANTILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 QUANTILE_ERROR = 0.01
+BLOCK_SIDE = 16        # voxels along each side of a volume block
 OUT_PATTERN = "out/sec_%05d.png"
 
 
@@ -152,7 +154,7 @@ def catalog_manifest(spark: SparkSession, root: str) -> DataFrame:
 def latest_manifest_catalog(spark: SparkSession, root: str) -> DataFrame:
     latest = CAT.latest_manifests(TB.read_manifests(spark, root))
     tokens = CAT.manifest_tokens(latest)
-    cur = _current(spark, root).select("stack_id", F.col("path").alias("name"), "image_id")
+    cur = CAT.by_path(_current(spark, root).drop("pixels")).select("stack_id", F.col("path").alias("name"), "image_id")
     joined = tokens.join(cur, ["stack_id", "name"], "left")
     return joined.select(
         "stack_id", "position", F.col("name").alias("path"), "image_id", F.col("image_id").isNotNull().alias("found")
@@ -364,7 +366,7 @@ def stack_similarity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similarity_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    scores, _, _ = J.similarity_scores_job(
+    scores, *_ = J.similarity_scores_job(
         _images(spark, root), _stacks(spark, root), TB.read_manifests(spark, root), HOT_STACK, False, 0, None, SIM_LEVEL
     )
     out = new_output_dir(spark, "similarity_scores")
@@ -374,7 +376,7 @@ def similarity_scores_job(spark: SparkSession, root: str) -> DataFrame:
 
 def similarity_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     images, stacks = _images(spark, root), _stacks(spark, root)
-    scores, missing, band = J.similarity_scores_job(
+    scores, missing, band, _ = J.similarity_scores_job(
         images, stacks, TB.read_manifests(spark, root), HOT_STACK, False, 0, None, SIM_LEVEL
     )
     scores = materialize(scores)
@@ -542,3 +544,39 @@ def run_job_requests(spark: SparkSession, root: str) -> DataFrame:
         TB.read_job_requests(spark, root), _stacks(spark, root), _images(spark, root),
         TB.read_manifests(spark, root), _lines(spark, root), new_output_dir(spark, "run_job_requests"),
     )
+
+
+# --- whole stacks in another form ------------------------------------------------------
+
+
+def estimate_coords_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where every slice lies in its stack by the similarity of its images, for stacks whose coordinates are missing or doubtful."""
+    return SJ.estimate_coords_job(_images(spark, root), _stacks(spark, root), BAND, new_output_dir(spark, "estimate_coords"))
+
+
+def distinct_image_store(spark: SparkSession, root: str) -> DataFrame:
+    """Where each image finds the one stored copy of its picture."""
+    return SJ.distinct_image_store(_images(spark, root), new_output_dir(spark, "picture_store"))
+
+
+def volume_blocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """All stacks as blocks of a volume, for side views and regions."""
+    return SJ.volume_blocks_job(_images(spark, root), _stacks(spark, root), BLOCK_SIDE, new_output_dir(spark, "volume_blocks"))
+
+
+def similarity_matrix_image(spark: SparkSession, root: str) -> DataFrame:
+    """The similarity matrix of the hot stack as a grey image."""
+    return SJ.similarity_matrix_image(
+        _images(spark, root), _stacks(spark, root), TB.read_manifests(spark, root), HOT_STACK, new_output_dir(spark, "matrix_image"), level=SIM_LEVEL)
+
+
+def downsample_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """The files that the latest manifests list, downsampled."""
+    return SJ.downsample_catalog_job(
+        _images(spark, root), _stacks(spark, root), TB.read_manifests(spark, root), DOWNSAMPLE_LEVEL, new_output_dir(spark, "downsample_catalog"))
+
+
+def render_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every stack rendered from the files that its latest manifest lists."""
+    return SJ.render_catalog_job(
+        _images(spark, root), _stacks(spark, root), TB.read_manifests(spark, root), _lines(spark, root), K_NEAREST, new_output_dir(spark, "render_catalog"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stackspark.operators.coords import spread_range
+from stackspark.operators.validate import first_per_key, latest_first
 
 
 def int_range(bounds: DataFrame, start: int) -> DataFrame:
@@ -53,6 +54,11 @@ def in_latest_manifest(images: DataFrame, manifests: DataFrame) -> DataFrame:
     return joined.select(*images.columns, F.col("_named").isNotNull().alias("listed"))
 
 
+def by_path(images: DataFrame) -> DataFrame:
+    """One image for each (stack_id, path), which several slices can carry: the latest acquired, then the highest image_id."""
+    return first_per_key(images, ["stack_id", "path"], latest_first())
+
+
 def latest_manifests(manifests: DataFrame) -> DataFrame:
     """Per stack the manifest with the latest ``uploaded_at``, tie highest ``manifest_id``."""
     w = Window.partitionBy("stack_id").orderBy(F.col("uploaded_at").desc(), F.col("manifest_id").desc())
