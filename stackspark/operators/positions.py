@@ -124,8 +124,10 @@ def solve(pairs: DataFrame, band: int) -> DataFrame:
             at = order[np.searchsorted(slices, names[n:], sorter=order)] if n < len(names) else np.zeros(0, np.int64)
             found = np.linalg.solve(matrix[:n, :n], right[:n] - matrix[:n, n:] @ x[at])
             label = names[:n].copy()
-            for i, k in zip(*np.nonzero(np.abs(matrix[:n, n:]) > 1e-12)):
-                label[part[i]] = piece[at[k]]
+            linked = np.abs(matrix[:n, n:]) > 1e-12
+            outward = np.flatnonzero(linked.any(axis=1))
+            if len(outward):
+                label[part[outward]] = piece[at[linked[outward].argmax(axis=1)]]
             stack = table.column("stack_id")[0].as_py()
             return pa.table([pa.array([stack] * n, pa.int64()), names[:n], found, label[part]], names=["stack_id", "i", "x", "piece"])
 
