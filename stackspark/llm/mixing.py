@@ -49,10 +49,10 @@ def golden_step(slots: int) -> int:
 
 
 def mix(docs: DataFrame, source: Column, size: Column, keep: dict[str, Column], weights: list[int],
-        block_tokens: int = 1000, least_blocks: int = 256, most_repeats: int = 3) -> tuple[DataFrame, DataFrame]:
+        block_tokens: int = 1000, least_blocks: int = 256, most_repeats: int = 3, shuffled_by: list[Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Schedule the documents of all sources so that each source gets its target share of tokens.
 
-    Each source's documents are shuffled (by a hash, so reruns agree) into one stream of
+    Each source's documents are shuffled (by a hash of ``shuffled_by``, else of the ``keep`` columns, so reruns agree) into one stream of
     tokens and cut into blocks of ``block_tokens`` (only the last is shorter); small sources are cut
     into at least ``least_blocks`` shorter ones, so that their share is met as closely.  Slot i of the mix has the
     golden-ratio point ``i * step mod slots``.  The source whose interval of cumulative
@@ -73,7 +73,7 @@ def mix(docs: DataFrame, source: Column, size: Column, keep: dict[str, Column],
     kept = {f"_keep{i}": n for i, n in enumerate(keep)}
     rows = materialize(docs.select(
         *[keep[n].alias(k) for k, n in kept.items()], source.alias("source"), F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(*keep.values(), F.lit(17)).alias("_hash"), F.monotonically_increasing_id().alias("row"),
+        F.xxhash64(*(shuffled_by or keep.values()), F.lit(17)).alias("_hash"), F.monotonically_increasing_id().alias("row"),
     ))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     length = F.greatest(F.lit(1), F.least(F.lit(block_tokens), F.expr(f"source_size div {least_blocks}"))).cast("long")

@@ -107,24 +107,34 @@ def compare(batches):
             pa.array(start[a].astype(np.int32)), pa.array((start[z] + LENGTH).astype(np.int32))], names=["doc_id", "tag", "start", "end"])
 
 
-def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[int, int]]]:
-    """``text`` without the bytes in ``spans``, and the spans joined where they overlap or touch."""
+def cut(text: bytes, spans: list[tuple[int, int]], whole: bool = False) -> tuple[bytes, list[tuple[int, int]]]:
+    """``text`` without the bytes in ``spans``, and the spans joined where they overlap or touch.
+
+    With ``whole``, characters of which a span has only some bytes stay.
+    """
     joined: list[list[int]] = []
     for start, end in sorted(spans):
         if joined and start <= joined[-1][1]:
             joined[-1][1] = max(joined[-1][1], end)
         else:
             joined.append([start, end])
+    if whole:
+        for span in joined:
+            while span[0] < span[1] and text[span[0]] & 0xC0 == 0x80:
+                span[0] += 1
+            while span[0] < span[1] < len(text) and text[span[1]] & 0xC0 == 0x80:
+                span[1] -= 1
+        joined = [span for span in joined if span[0] < span[1]]
     edges = [0, *(x for span in joined for x in span), len(text)]
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(x) for x in joined]
 
 
-def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: dict[str, Column] | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: dict[str, Column] | None = None, whole_characters: bool = False) -> DataFrame:
     """Remove from each text every byte covered by a LENGTH-byte string that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or in the same one before.  Strings are judged
     on the input, not on what is left, and never cross documents.  Returns ``doc_id``, the ``carry`` columns, ``n_bytes``,
-    ``kept`` (binary: a cut can fall inside a character) and ``removed`` (array of start, end).
+    ``kept`` (binary: a cut can fall inside a character, unless ``whole_characters`` stay) and ``removed`` (array of start, end).
 
     Null texts are empty; null ids come first; repeated rows of one doc_id are one document and lose the same bytes.
     An empty table gives an empty result.
@@ -167,7 +177,7 @@ def remove_repeats(docs: DataFrame, doc_id: Column, text: Column, carry: dict[st
     def trim(batches):
         for batch in batches:
             raws, spans = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            out = [cut(t, [(s["start"], s["end"]) for s in x or ()]) for t, x in zip(raws, spans)]
+            out = [cut(t, [(s["start"], s["end"]) for s in x or ()], whole_characters) for t, x in zip(raws, spans)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), *batch.columns[3:], pa.array([len(t) for t in raws], pa.int64()), pa.array([k for k, _ in out], pa.binary()),
                 pa.array([[{"start": a, "end": b} for a, b in s] for _, s in out], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
