@@ -33,11 +33,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document has.  A document stays even if nothing of its text does.  Characters cut in half go with the passage."""
+    """Cut passages that an earlier document has.  A document stays even if nothing of its text does, and so do characters of which a passage has only some bytes."""
     others = {c: F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_chars")}
-    cut = repeated_strings.remove_repeats(docs, F.col("doc_id"), F.col("text"), others)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeated_strings.remove_repeats(docs, F.col("doc_id"), F.col("text"), others, whole_characters=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A source's last document may be cut after the words that are still wanted.  Documents without words take no part.
     """
     numbered = materialize(docs.withColumn("_number", F.monotonically_increasing_id()))
-    rows, taken = mixing.mix(numbered, F.col("source"), word_count(F.col("text")), {"_number": F.col("_number")}, SOURCE_WEIGHTS)
+    rows, taken = mixing.mix(numbered, F.col("source"), word_count(F.col("text")), {"_number": F.col("_number")}, SOURCE_WEIGHTS, shuffled_by=[F.col("doc_id"), F.col("text")])
     uses = taken.groupBy("row", "pass").agg(F.min("slot").alias("_slot"), F.sum("taken").alias("_taken"))
     copies = rows.select("row", "_number", "size").join(uses, "row").select("_number", "_slot", "_taken", (F.col("_taken") == F.col("size")).alias("_whole"))
     start = F.regexp_extract("text", f"^[{SPACE}]*", 0)
@@ -54,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     text = F.when(F.col("_whole"), F.col("text")).otherwise(F.concat(start, F.array_join(F.slice(parts, 1, F.col("_taken").cast("int")), "")))
     return (
         numbered.join(copies, "_number").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-        .repartitionByRange("_slot").sortWithinPartitions("_slot").select(docs.columns)
+        .repartitionByRange("_slot").sortWithinPartitions("_slot", "doc_id", F.xxhash64("text"), "_whole").select(docs.columns)
     )
 
 
