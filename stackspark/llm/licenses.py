@@ -84,12 +84,18 @@ MOST_DIFFERENT = 0.25  # share of a short notice's words
 LETTER = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 
 
-def compressed(text: bytes, seen: bytes | None = None) -> int:
+WINDOW = 64  # words compared at once, and twice as many each time a notice goes on beyond them
+
+
+def compressor(seen: bytes | None = None) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(seen, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if seen else None
-    return len(zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False).compress(text))
+    if known:
+        known.precompute_compress(level=19)
+    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_dict_id=False)
 
 
-EMPTY = compressed(b"")  # what any text takes
+ALONE = compressor()
+EMPTY = len(ALONE.compress(b""))  # what any text takes
 
 
 class Words:
@@ -158,7 +164,7 @@ def rising(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def closest(places: list[tuple[int, int]]) -> tuple[int, list[tuple[int, int]]]:
+def closest(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The stretch of aligned words with the highest score: one for each word, less COST for each that differs in between."""
     best, run, start, kept = 0, 0, 0, (0, 0)
     for n, (i, j) in enumerate(places):
@@ -169,7 +175,7 @@ def closest(places: list[tuple[int, int]]) -> tuple[int, list[tuple[int, int]]]:
         run += 1
         if run > best:
             best, kept = run, (start, n + 1)
-    return best, places[slice(*kept)]
+    return places[slice(*kept)]
 
 
 class Notice:
@@ -178,14 +184,15 @@ class Notice:
         self.words = Words(text.encode())
         self.size = len(self.words.low)
         self.seen = self.words.plain(0, self.size)
+        self.compressor = compressor(self.seen)
         telling = np.array([self.words.exact(i).lower().decode() not in PLAIN for i in range(self.size)], bool)
         self.telling = set(np.flatnonzero(telling).tolist()) if self.size < LONG else set()
         named = telling & np.array([not self.words.exact(i).isdigit() for i in range(self.size)], bool)
         self.shared = np.unique(self.words.triples if self.size >= LONG else self.words.pairs[named[1:] | named[:-1]])
 
-    def compare(self, words: Words, a: int, b: int) -> tuple[int, int, int, int] | None:
-        """(score, first word, end, words that differ) of the passage of words a to b that is closest to the notice, or None."""
-        score, places = closest(aligned(words.hashes[a:b], self.words.hashes))
+    def compare(self, words: Words, a: int, b: int) -> tuple[int, int, int] | None:
+        """(first word, end, words that differ) of the passage of words a to b that is closest to the notice, or None."""
+        places = closest(aligned(words.hashes[a:b], self.words.hashes))
         if not places:
             return None
         missing = sum(max(i - h, j - g) - 1 for (h, g), (i, j) in zip(places, places[1:]))
@@ -195,7 +202,7 @@ class Notice:
             if missing > MOST_DIFFERENT * self.size or not self.telling <= {j for _, j in places}:
                 return None
         other_case = sum(words.exact(a + i) != self.words.exact(j) for i, j in places)
-        return score - COST * missing * whole, a + places[0][0], a + places[-1][0] + 1, missing + other_case
+        return a + places[0][0], a + places[-1][0] + 1, missing + other_case
 
 
 class Scanner:
@@ -222,20 +229,44 @@ class Scanner:
         for a, b in zip(new, np.append(new[1:], len(at))):
             yield int(text[a]), max(int(at[a]) - MARGIN, int(bounds[text[a]])), min(int(at[b - 1]) + 3 + MARGIN, int(bounds[text[a] + 1]))
 
-    def match(self, words: Words, a: int, b: int) -> list[tuple[str, int, int, float, int]]:
-        """(notice, first word, end, share saved, words that differ) of all notices among words a to b, in order."""
-        found = []
+    def best(self, words: Words, a: int, b: int) -> tuple[str, int, int, float, int] | None:
+        """The notice that words a to b contain: (notice, first word, end, share saved, words that differ).
+
+        The words are compressed with each notice as dictionary.  The one that saves most is taken, if its wording confirms it, else the next.
+        """
+        block = words.plain(a, b)
+        ranked = []
         for notice in self.notices:
-            mine = (words.triples[a:max(a, b - 2)] if notice.size >= LONG else words.pairs[a:max(a, b - 1)])
-            if np.isin(mine, notice.shared).sum() >= (DENSE if notice.size >= LONG else 1) and (hit := notice.compare(words, a, b)):
-                found.append((*hit, notice))
-        found.sort(key=lambda x: (-x[0], x[3], x[4].name))
-        for _, low, high, different, notice in found:
-            passage = words.plain(low, high)
-            saved = 1 - (compressed(passage, notice.seen) - EMPTY) / (compressed(passage) - EMPTY)
-            if saved >= LEAST_SAVED or passage == notice.seen:  # titles can be too short to compress
-                return [*self.match(words, a, low), (notice.name, low, high, saved, different), *self.match(words, high, b)]
-        return []
+            mine = words.triples[a:max(a, b - 2)] if notice.size >= LONG else words.pairs[a:max(a, b - 1)]
+            if np.isin(mine, notice.shared).sum() >= (DENSE if notice.size >= LONG else 1):
+                ranked.append((len(notice.compressor.compress(block)), notice.size, notice.name, notice))
+        for *_, notice in sorted(ranked, key=lambda x: x[:3]):
+            if hit := notice.compare(words, a, b):
+                low, high, different = hit
+                passage = words.plain(low, high)
+                saved = 1 - (len(notice.compressor.compress(passage)) - EMPTY) / (len(ALONE.compress(passage)) - EMPTY)
+                if saved >= LEAST_SAVED or passage == notice.seen:  # titles can be too short to compress
+                    return notice.name, low, high, saved, different
+        return None
+
+    def match(self, words: Words, a: int, b: int) -> list[tuple[str, int, int, float, int]]:
+        """All notices among words a to b, in order, as ``best`` gives them.  The time grows with the number of words."""
+        found, todo = [], [(a, b)]
+        while todo:
+            a, b = todo.pop()
+            size = WINDOW
+            while a < b:
+                end = min(b, a + size)
+                hit = self.best(words, a, end)
+                if hit and hit[2] + MARGIN > end and end < b:
+                    size *= 2
+                elif hit:
+                    found.append(hit)
+                    todo += [(hit[2], b), (a, hit[1])]
+                    break
+                else:
+                    a, size = b if end == b else end - LONG - MARGIN, WINDOW
+        return sorted(found, key=lambda x: x[1])
 
     def scan(self, texts: list[str]):
         """(text number, notice, start, end, share saved, words that differ) of all notices; places are in characters."""
@@ -253,7 +284,7 @@ def scan(docs: DataFrame, text: Column, keep: dict[str, Column], notices: dict[s
     """One row for each notice found: the ``keep`` columns, ``license``, ``start`` and ``end`` (characters), ``saved`` and ``n_different`` (words).
 
     ``notices`` has the usual wordings of each licence.  Of long ones a part of PART words is enough.  All
-    whole texts are searched.  Null and empty texts have no notices, and repeated rows give repeated results.
+    whole texts are searched.  Null and empty texts have no notices, repeated rows give repeated results, and an empty table none.
     """
 
     def start():

@@ -166,3 +166,12 @@ def test_titles_headers_and_full_texts_of_licences_are_found_across_lines():
     assert found[0][0][1].startswith("Licensed under") and found[0][0][1].endswith("under the License.")
     assert found[3][-1][1].endswith("DEALINGS IN THE SOFTWARE.")
     assert found[4][0][0].startswith("BSD") and found[4][0][1] == clause
+
+
+def test_a_thousand_notices_in_one_text_are_all_found():
+    """A made-up list of packages, each with a notice that differs from the last."""
+    names = {"MIT": "MIT License", "Apache-2.0": "Licensed under the Apache License, Version 2.0.", "GPL-2.0": "This work is licensed under the GNU General Public License version 2."}
+    order = [list(names)[i * i % 3] for i in range(1000)]
+    text = "\n".join(f"package{i} {names[name]}" for i, name in enumerate(order))
+    found = list(licenses.Scanner(licenses.NOTICES).scan([text]))
+    assert [f[1] for f in found] == order
