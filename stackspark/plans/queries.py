@@ -47,6 +47,9 @@ UPSERT_CUT = "2026-05-15 00:00:00"
 QUANTILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 QUANTILE_ERROR = 0.01
 BLOCK_SIDE = 16        # voxels along each side of a volume block
+WINDOW_SIDE = 8        # pixels along each side of a window of the damage maps
+MOST_SHIFT = 4         # pixels by which a slice may be shifted against the one before
+THICKNESS = 10         # sections merged into a thick one
 OUT_PATTERN = "out/sec_%05d.png"
 
 
@@ -580,3 +583,23 @@ def render_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     """Every stack rendered from the files that its latest manifest lists."""
     return SJ.render_catalog_job(
         _images(spark, root), _stacks(spark, root), TB.read_manifests(spark, root), _lines(spark, root), K_NEAREST, new_output_dir(spark, "render_catalog"))
+
+
+def image_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every slice as a TIFF file that other programs can open, read back."""
+    return SJ.image_files_job(_images(spark, root), _stacks(spark, root), new_output_dir(spark, "image_files"))[0]
+
+
+def damage_map_job(spark: SparkSession, root: str) -> DataFrame:
+    """Where slices differ from both neighbours: folds, tears and dirt."""
+    return SJ.damage_map_job(_images(spark, root), _stacks(spark, root), WINDOW_SIDE, new_output_dir(spark, "damage_maps"))
+
+
+def align_stack_job(spark: SparkSession, root: str) -> DataFrame:
+    """All stacks with their slices moved back into place."""
+    return SJ.align_stack_job(_images(spark, root), _stacks(spark, root), MOST_SHIFT, new_output_dir(spark, "aligned"))
+
+
+def thick_sections_job(spark: SparkSession, root: str) -> DataFrame:
+    """Thick sections in which damaged slices leave no trace."""
+    return SJ.thick_sections_job(_images(spark, root), _stacks(spark, root), _lines(spark, root), THICKNESS, new_output_dir(spark, "thick_sections"))

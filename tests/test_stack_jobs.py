@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from stackspark.operators import pictures as PIC
+from stackspark.operators import neighbors as NB
+from stackspark.operators import sections as SEC
 from stackspark.operators.matrix import matrix_image
 from stackspark.plans import jobs as J
 from stackspark.plans import stack_jobs as SJ
@@ -123,3 +126,86 @@ def test_rendering_reads_estimated_coordinates(spark, tables):
     coords = SJ.estimate_coords_job(images, stacks, 3, new_output_dir(spark, "coords"))
     assert {(r["stack_id"], r["slice_index"]) for r in coords.collect()} == {(1, z) for z in (0, 1, 2, 4, 5, 6, 7)} | {(2, 3)}
     assert J.render_stack(J.render_images(images, stacks, 1), coords, stacks, 2, 1.0, "t%d").count() > 0
+
+
+def test_image_files_read_back_and_repeat(spark, tables):
+    images, stacks, *_, pixels = tables
+    out = new_output_dir(spark, "files")
+    for _ in range(2):
+        rows, count = SJ.image_files_job(images, stacks, out)
+        got = {(r["stack_id"], r["slice_index"]): r for r in rows.collect()}
+        assert count == len(got) and got.keys() == pixels.keys()
+        for key, values in pixels.items():
+            assert (got[key]["width"], got[key]["height"]) == (3, 2)
+            assert list(got[key]["data"]) == [0 if v != v else int(min(v, 255) + 0.5) for v in values]
+    assert len({r["path"] for r in got.values()}) == len(got)
+    found = [f for _, _, names in os.walk(out) for f in names if not f.startswith(".")]
+    assert len(found) == len(got)
+
+
+def ncc(a, b):
+    """The masked correlation of two flat lists, pixel by pixel; (valid pixels, score or None)."""
+    pairs = [(x, y) for x, y in zip(a, b) if x and y and x == x and y == y and y >= 1e-8]
+    n, sa, sb = len(pairs), sum(x for x, _ in pairs), sum(y for _, y in pairs)
+    saa, sbb, sab = sum(x * x for x, _ in pairs), sum(y * y for _, y in pairs), sum(x * y for x, y in pairs)
+    va, vb = n * saa - sa * sa, n * sbb - sb * sb
+    return n, (n * sab - sa * sb) / math.sqrt(va) / math.sqrt(vb) if n and va > 1e-12 * n * saa and vb > 1e-12 * n * sbb else None
+
+
+@pytest.fixture(scope="module")
+def shifted(spark):
+    """Made-up slices of one picture, each cut out one step further on, with zeros, NaN, a gap, a lone stack and one too small for any window."""
+    rng = np.random.default_rng(2)
+    scene = rng.integers(0, 50, (20, 20)).astype(float)
+    cuts = {(1, 0): (5, 5), (1, 1): (6, 5), (1, 4): (6, 7), (1, 5): (4, 7), (2, 3): (0, 0)}
+    arrays = {k: scene[y:y + 6, x:x + 7].copy() for k, (y, x) in cuts.items()}
+    arrays[1, 4][0, :5] = NAN
+    arrays[3, 0] = arrays[3, 1] = np.full((1, 2), 3.0)
+    rows = [(s, z, a.shape[1], a.shape[0], a.ravel().tolist()) for (s, z), a in arrays.items()]
+    return spark.createDataFrame(rows, "stack_id long, slice_index int, width int, height int, pixels array<float>"), arrays
+
+
+def test_damage_maps_equal_direct_sums(shifted):
+    images, arrays = shifted
+    got = {(r["stack_id"], r["slice_index"]): r for r in NB.damage_maps(images, 3).collect()}
+    assert got.keys() == arrays.keys()
+    for (stack, z), a in arrays.items():
+        own = sorted(i for s, i in arrays if s == stack)
+        at = own.index(z)
+        want = []
+        for y in range(a.shape[0] - 2):
+            for x in range(a.shape[1] - 2):
+                cut = lambda i: arrays[stack, own[i]][y:y + 3, x:x + 3].ravel().tolist()
+                found = [ncc(cut(i), cut(i + 1)) for i in (at - 1, at) if 0 <= i < len(own) - 1]
+                want.append(max((v for n, v in found if 2 * n >= 9 and v is not None), default=None))
+        row = got[stack, z]
+        assert row["map_width"] * row["map_height"] == len(row["scores"]) == len(want)
+        assert all((v is None) == (w is None) and (v is None or v == pytest.approx(w, abs=1e-6)) for v, w in zip(row["scores"], want))
+
+
+def test_alignment_finds_each_shift_and_moves_slices_back(shifted):
+    images, arrays = shifted
+    got = {(r["stack_id"], r["slice_index"]): r for r in NB.align(images, 2).collect()}
+    shifts = {k: (r["dx"], r["dy"], r["off_x"], r["off_y"]) for k, r in got.items()}
+    assert shifts == {(1, 0): (0, 0, 0, 0), (1, 1): (0, -1, 0, -1), (1, 4): (-2, 0, -2, -1), (1, 5): (0, 2, -2, 1), (2, 3): (0, 0, 0, 0), (3, 0): (0, 0, 0, 0), (3, 1): (0, 0, 0, 0)}
+    assert got[1, 1]["ncc"] == pytest.approx(1) and got[2, 3]["ncc"] is None
+    for k, a in arrays.items():
+        x, y = got[k]["off_x"], got[k]["off_y"]
+        want = [a[j + y, i + x] if 0 <= j + y < a.shape[0] and 0 <= i + x < a.shape[1] else NAN for j in range(a.shape[0]) for i in range(a.shape[1])]
+        assert same(got[k]["pixels"], want)
+
+
+def test_thick_sections_take_the_lower_median(spark, tables, monkeypatch):
+    monkeypatch.setattr(SEC, "CHUNK", 2)
+    images, stacks, _, lines, pixels = tables
+    out = new_output_dir(spark, "thick")
+    got = {(r["stack_id"], r["section"]): r for r in SJ.thick_sections_job(images, stacks, lines, 3, out).collect()}
+    groups = {(1, 0): [0, 1, 2], (1, 1): [4, 5], (1, 2): [6], (2, 0): [3]}
+    assert got.keys() == groups.keys()
+    for (stack, section), slices in groups.items():
+        values = [sorted(v for v in column if v > 0) for column in zip(*(pixels[stack, z] for z in slices))]
+        assert got[stack, section]["slices"] == len(slices)
+        assert got[stack, section]["pixels"] == [v[(len(v) - 1) // 2] if v else None for v in values]
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/unplaced").collect()] == [(1, 7)]
+    odd = spark.createDataFrame([(1, 0, [NAN, 0.0, -1.0, 0.5]), (1, 0, [0.0, 0.0, 2.0, 0.25])], "stack_id long, section long, pixels array<float>")
+    assert SEC.median_sections(odd).first()["pixels"] == [None, None, 2.0, 0.25]
