@@ -54,14 +54,14 @@ def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = No
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of all documents, learned from labelled ones outside the held-out third."""
+    """Toxicity of all documents and their offending sentences, learned from labelled ones outside the held-out third."""
     docs = read_table(spark, root, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     labels = read_table(spark, root, "labels").filter(~held_out)
     sample = toxicity.labelled_sample(docs, labels, TOXICITY_SAMPLE).toPandas()
     model = toxicity.fit(sample["text"].tolist(), sample["toxic"].to_numpy())
     scored = toxicity.score(docs, F.col("text"), {"doc_id": F.col("doc_id"), "held_out": held_out}, model)
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "offending")
 
 
 def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
