@@ -98,4 +98,4 @@ def neighbor_lists(n_ids: DataFrame, band: int) -> DataFrame:
 def count_band_pairs(n: F.Column, band: int) -> F.Column:
     """Closed form of the number of pairs (i < j, j - i < band) among indexes 0..n-1."""
     r = F.least(F.greatest(F.lit(band) - 1, F.lit(0)), F.greatest(n - 1, F.lit(0))).cast("long")
-    return (r * n - r * (r + 1) / 2).cast("long")
+    return r * n - F.shiftright(r * (r + 1), 1)

@@ -9,8 +9,8 @@ and broken rows.  These operators turn them into
 * the quarantine: one row per distinct bad ``image_id`` with its first reason,
 * the current image per (stack, slice): latest acquisition wins (``current_images``).
 
-All rules are column expressions evaluated next to the scan; the stack table is
-joined by a size-checked broadcast so the pixel payload never shuffles for it.
+All rules are column expressions evaluated next to the scan.  Spark broadcasts the stack table
+while it is below its own size threshold, so the pixel payload does not shuffle for it.
 """
 
 from __future__ import annotations
