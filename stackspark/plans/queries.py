@@ -50,6 +50,8 @@ BLOCK_SIDE = 16        # voxels along each side of a volume block
 WINDOW_SIDE = 8        # pixels along each side of a window of the damage maps
 MOST_SHIFT = 4         # pixels by which a slice may be shifted against the one before
 THICKNESS = 10         # sections merged into a thick one
+SIMILAR_T = 0.9        # least correlation of similar slices
+BRIGHT_SHARE = 0.5     # of a stack's largest pixel, from which on a voxel is bright
 OUT_PATTERN = "out/sec_%05d.png"
 
 
@@ -603,3 +605,13 @@ def align_stack_job(spark: SparkSession, root: str) -> DataFrame:
 def thick_sections_job(spark: SparkSession, root: str) -> DataFrame:
     """Thick sections in which damaged slices leave no trace."""
     return SJ.thick_sections_job(_images(spark, root), _stacks(spark, root), _lines(spark, root), THICKNESS, new_output_dir(spark, "thick_sections"))
+
+
+def similar_slices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Similar slices at any distance: sections imaged twice or filed in the wrong place."""
+    return SJ.similar_slices_job(_images(spark, root), _stacks(spark, root), SIMILAR_T, new_output_dir(spark, "similar_slices"))
+
+
+def label_objects_job(spark: SparkSession, root: str) -> DataFrame:
+    """The bright objects of all stacks as bodies across slices, with their extent and brightness."""
+    return SJ.label_objects_job(_images(spark, root), _stacks(spark, root), BRIGHT_SHARE, new_output_dir(spark, "objects"))

@@ -11,7 +11,9 @@ import pytest
 
 from stackspark.operators import pictures as PIC
 from stackspark.operators import neighbors as NB
+from stackspark.operators import objects as OBJ
 from stackspark.operators import sections as SEC
+from stackspark.operators import similar as SIM
 from stackspark.operators.matrix import matrix_image
 from stackspark.plans import jobs as J
 from stackspark.plans import stack_jobs as SJ
@@ -209,3 +211,83 @@ def test_thick_sections_take_the_lower_median(spark, tables, monkeypatch):
     assert [tuple(r) for r in spark.read.parquet(f"{out}/unplaced").collect()] == [(1, 7)]
     odd = spark.createDataFrame([(1, 0, [NAN, 0.0, -1.0, 0.5]), (1, 0, [0.0, 0.0, 2.0, 0.25])], "stack_id long, section long, pixels array<float>")
     assert SEC.median_sections(odd).first()["pixels"] == [None, None, 2.0, 0.25]
+
+
+def test_similar_slices_miss_no_pair_and_compare_few(spark, monkeypatch):
+    """Made-up stacks: noisy copies far apart, dark borders, scattered missing pixels, blank slices and one tiny slice."""
+    monkeypatch.setattr(SIM, "MEANS", 16)
+    monkeypatch.setattr(SIM, "GROUP", 7)
+    monkeypatch.setattr(SIM, "RUN", 4)
+    monkeypatch.setattr(SIM, "CHUNK", 50)
+    rng = np.random.default_rng(3)
+    smooth = [np.kron(rng.integers(20, 200, (4, 4)), np.ones((3, 3))).astype(np.float32) for _ in range(12)]
+    arrays = {(1, 5 * z): smooth[z % 12] + rng.integers(0, 30, (12, 12)).astype(np.float32) * (z % 3) for z in range(30)}
+    arrays |= {(2, z): smooth[z % 5] * np.float32(1 + z % 2) for z in range(15)}
+    for z in range(15):
+        arrays[2, z][:, :z % 4] = 0 if z % 2 else NAN
+    arrays[1, 10][rng.random((12, 12)) < 0.3] = NAN
+    arrays |= {(1, 151): np.full((12, 12), 7.0), (1, 152): np.full((12, 12), 7.0), (1, 153): np.zeros((12, 12)), (3, 0): np.ones((1, 1))}
+    stacks = spark.createDataFrame([(s, side, side, 16, 1, "s") for s, side in ((1, 12), (2, 12), (3, 1))], STACKS)
+    images = spark.createDataFrame([image(1000 * s + z, s, z, a.ravel().tolist(), *a.shape) for (s, z), a in arrays.items()], IMAGES)
+    scores = {(s, i, j): ncc(arrays[s, i].ravel().tolist(), arrays[s, j].ravel().tolist()) for s, i in arrays for r, j in arrays if r == s and i < j}
+    for t in (0.9, 0.5):
+        got = {(r["stack_id"], r["i"], r["j"]): (r["n"], r["ncc"]) for r in SJ.similar_slices_job(images, stacks, t, new_output_dir(spark, "similar")).collect()}
+        want = {k: v for k, v in scores.items() if v[1] is not None and v[1] >= t}
+        assert got.keys() == want.keys() and len(want) > 20
+        assert all(got[k] == (want[k][0], pytest.approx(want[k][1], abs=1e-9)) for k in want)
+    assert SIM.candidates(images, 0.9).filter("stack_id = 1").count() < sum(k[0] == 1 for k in scores) / 3
+    assert SIM.similar_pairs(images.limit(0), 0.9).collect() == []
+
+
+def flooded(bright, beside):
+    """The first voxel of each voxel's object, found by walking from voxel to voxel."""
+    first = {}
+    for start in sorted(bright):
+        todo = [] if start in first else [start]
+        while todo:
+            voxel = todo.pop()
+            if voxel in bright and voxel not in first:
+                first[voxel] = start
+                todo += beside(*voxel)
+    return first
+
+
+def test_objects_equal_a_walk_over_voxels(spark):
+    """Made-up stacks: noise with winding objects across a missing slice, a stack without light, and one with a single pixel."""
+    rng = np.random.default_rng(4)
+    arrays = {(1, z): np.where(rng.random((6, 9)) < 0.45, rng.integers(50, 101, (6, 9)), rng.integers(0, 50, (6, 9))).astype(np.float32) for z in (0, 1, 2, 5, 6)}
+    arrays[1, 1][0, 0], arrays[1, 2][3, 3] = NAN, 100
+    arrays |= {(2, z): np.zeros((2, 2)) for z in (0, 1)} | {(3, 4): np.ones((1, 1)), (4, 0): np.full((2, 2), NAN)}
+    stacks = spark.createDataFrame([(s, w, h, 8, 1, "s") for s, w, h in ((1, 9, 6), (2, 2, 2), (3, 1, 1), (4, 2, 2))], STACKS)
+    images = spark.createDataFrame([image(10 * s + z, s, z, a.ravel().tolist(), a.shape[1], a.shape[0]) for (s, z), a in arrays.items()], IMAGES)
+    out = new_output_dir(spark, "objects")
+    got = {(r["stack_id"], r["z"], r["y"], r["x"]): tuple(r)[4:] for r in SJ.label_objects_job(images, stacks, 0.5, out).collect()}
+    order = [0, 1, 2, 5, 6]
+    bright = {(z, y, x): float(arrays[1, z][y, x]) for z in order for y in range(6) for x in range(9) if arrays[1, z][y, x] >= 50}
+
+    def beside(z, y, x):
+        at = order.index(z)
+        return [(z, y, x - 1), (z, y, x + 1), (z, y - 1, x), (z, y + 1, x), *[(order[i], y, x) for i in (at - 1, at + 1) if 0 <= i < 5]]
+
+    first = flooded(bright, beside)
+    bodies = defaultdict(list)
+    for voxel, start in first.items():
+        bodies[start].append(voxel)
+    want = {(3, 4, 0, 0): (4, 0, 0, 0, 0, 1, 1.0)}
+    for start, voxels in bodies.items():
+        z, y, x = zip(*voxels)
+        want[1, *start] = (max(z), min(x), max(x), min(y), max(y), len(voxels), pytest.approx(sum(bright[v] for v in voxels) / len(voxels)))
+    assert got == want and len(want) > 3
+    for r in spark.read.parquet(f"{out}/slices").collect():
+        for p, number in enumerate(r["objects"]):
+            voxel = (r["slice_index"], *divmod(p, r["width"]))
+            start = first.get(voxel) if r["stack_id"] == 1 else (4, 0, 0) if r["stack_id"] == 3 else None
+            assert number == (None if start is None else start[0] * 2**32 + start[1] * r["width"] + start[2])
+
+
+def test_links_of_long_chains_lead_to_the_smallest_id(spark):
+    ids = np.random.default_rng(5).permutation(300).tolist()
+    links = [(1, a, b) for a, b in zip(ids[:200], ids[1:200])] + [(1, a, b) for a, b in zip(ids[200:], ids[201:])] + [(2, 5, 5), (2, 7, 6)]
+    got = {(r["stack_id"], r["id"]): r["first"] for r in OBJ.smallest_linked(spark.createDataFrame(links, "stack_id long, a long, b long")).collect()}
+    groups = [ids[:200], ids[200:]]
+    assert got == {**{(1, i): min(g) for g in groups for i in g if i != min(g)}, (2, 7): 6}
