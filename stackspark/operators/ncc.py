@@ -9,10 +9,11 @@ NULL when n = 0 or a variance term is <= 1e-12 of its n*S2 term.
 
 Execution: images are bucketed by index like in ``pairs.band_pairs``; each
 image is shuffled once for its bucket and once per lower bucket with an index in its band, and one Arrow
-task per (group, bucket[, chunk]) computes all statistics of its bucket with six
-masked matrix products.  With ``tile_len`` the images are split into chunks first,
-one task handles one chunk of every image of a bucket, and the per-chunk
-statistics are summed by a final ``groupBy`` (six numbers per pair and chunk).
+call computes all statistics of a bucket with at most ``TOGETHER`` buckets of its band by six masked matrix
+products.  A band over more buckets is split into several calls, each with its own copy of the
+lower bucket, so no call grows with the band.  The images are split into chunks of ``tile_len`` pixels first,
+one call handles one chunk of each image, and the statistics of the chunks are summed by a final
+``groupBy`` (six numbers per pair and chunk).
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from pyspark.sql import types as T
 
 from stackspark.functions import kernels
 from stackspark.operators.pairs import reach
-from stackspark.operators.tiles import DEFAULT_CHUNK, tile
+from stackspark.operators.tiles import tile
 
 STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
 
-# Target memory of one comparison group (dense float64 pixel block of its images).
-GROUP_BYTES = 256 * 1024 * 1024
+CHUNK = 8192        # pixels of each image that are compared in one call
+TOGETHER = 2        # buckets of upper images in one call
+GROUP_BYTES = 256 * 1024 * 1024  # memory of one call
+COPIES = 14         # float64 values that a call holds for each pixel of a bucket: masks, masked pixels and squares of both sides
 MIN_BUCKET, MAX_BUCKET = 16, 1024  # indexes in a group; small bands share groups, as a call for each image would cost more than it compares
 
 
@@ -49,7 +52,7 @@ def ncc_column(prefix: str = "") -> F.Column:
 def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
     if block:
         return block
-    fit = max(1, GROUP_BYTES // (8 * 4 * max(1, pixels_per_row)))
+    fit = max(1, GROUP_BYTES // (8 * COPIES * max(1, pixels_per_row)))
     return min(max(band - 1, MIN_BUCKET), MAX_BUCKET, fit)
 
 
@@ -63,11 +66,10 @@ def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
             band_here = int(table.column("_band")[0].as_py()) if table.num_rows else 2
         else:
             band_here = band
-        left = table.column("_left").to_numpy(zero_copy_only=False).astype(bool)
+        li, ri = (np.flatnonzero(table.column(c).to_numpy()) for c in ("_left", "_right"))
         pixels = kernels.dense_rows(table.column("pixels"))
-        li = np.nonzero(left)[0]
-        a_idx, b_idx = idx[li], idx
-        stats = kernels.block_statistics(pixels[li], pixels, mask)
+        a_idx, b_idx = idx[li], idx[ri]
+        stats = kernels.block_statistics(pixels[li], pixels if len(ri) == len(idx) else pixels[ri], mask)
         sel = (b_idx[None, :] > a_idx[:, None]) & (b_idx[None, :] - a_idx[:, None] < band_here)
         ii, jj = np.nonzero(sel)
         m = len(ii)
@@ -88,7 +90,7 @@ def pair_statistics(
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",
-    tile_len: int = DEFAULT_CHUNK,
+    tile_len: int = CHUNK,
     block: int | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, sa, saa, sb, sbb, sab) for every in-band pair of ``images``.
@@ -116,47 +118,37 @@ def pair_statistics(
     base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
     group_keys = [*keys, "chunk_id"]
     if per_group:
-        fit = max(1, GROUP_BYTES // (8 * 4 * max(1, tile_len)))
-        cap = min(MAX_BUCKET, fit) if not block else block
-        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(cap)) if not block else F.lit(block)
+        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
     else:
         width_i = bucket_for(band, tile_len, block)
         width_col, depth_col = F.lit(width_i), F.lit(reach(band, width_i))
+    # Copies 0 .. depth are upper images of the bucket so many below; those beyond are lower images for the further calls of their own bucket.
     spread = (
-        base.withColumn("_d", F.explode(F.sequence(F.lit(0).cast("long"), depth_col)))
-        .withColumn("_g", F.floor(F.col("_idx") / width_col).cast("long") - F.col("_d"))
-        .withColumn("_left", F.col("_d") == 0)
+        base.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), depth_col + F.floor(depth_col / TOGETHER))))
+        .withColumn("_right", F.col("_copy") <= depth_col)
+        .withColumn("_left", ~F.col("_right") | (F.col("_copy") == 0))
+        .withColumn("_call", F.when(F.col("_right"), F.floor(F.col("_copy") / TOGETHER)).otherwise(F.col("_copy") - depth_col))
+        .withColumn("_g", F.floor(F.col("_idx") / width_col).cast("long") - F.when(F.col("_left"), 0).otherwise(F.col("_copy")))
         .where(F.col("_left") | (F.col("_idx") - (F.col("_g") + 1) * width_col + 1 < (F.col("_band") if per_group else F.lit(band))))
-        .drop("_d")
+        .drop("_copy")
     )
-    kernel_keys = group_keys + ["_g"]
     kernel_schema = T.StructType(out_schema.fields[: len(keys)] + [T.StructField("chunk_id", T.IntegerType())]
                                  + out_schema.fields[len(keys):])
-    kernel_key_names = group_keys
-    stats = spread.groupBy(*kernel_keys).applyInArrow(
-        _stats_kernel(None if per_group else band, mask, kernel_key_names + ["_g"]),
-        schema=_with_g(kernel_schema, len(group_keys)),
-    ).drop("_g")
+    stats = spread.groupBy(*group_keys, "_g", "_call").applyInArrow(_stats_kernel(None if per_group else band, mask, group_keys), schema=kernel_schema)
     stats = stats.groupBy(*keys, "i", "j").agg(
         F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in STAT_COLUMNS[1:]]
     )
     return stats.select(*keys, "i", "j", *STAT_COLUMNS)
 
 
-def _with_g(schema: T.StructType, at: int) -> T.StructType:
-    fields = list(schema.fields)
-    fields.insert(at, T.StructField("_g", T.LongType()))
-    return T.StructType(fields)
-
-
 def pairwise_ncc(
     images: DataFrame,
     band: int | str,
     keys: Sequence[str] = ("stack_id",),
     index: str = "slice_index",
     mask: str = "b",
-    tile_len: int = DEFAULT_CHUNK,
+    tile_len: int = CHUNK,
     block: int | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, ncc) for every in-band pair; see ``pair_statistics``."""

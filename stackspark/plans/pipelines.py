@@ -17,7 +17,6 @@ from stackspark.operators import pairs as P
 from stackspark.operators import pixels as X
 from stackspark.operators import validate as V
 from stackspark.operators.common import materialize
-from stackspark.operators.tiles import DEFAULT_CHUNK
 
 
 def stack_images(images: DataFrame, stacks: DataFrame, stack_id: int | None = None) -> DataFrame:
@@ -39,7 +38,7 @@ def prepared_for_similarity(current: DataFrame, level: int = 0, zero_to_nan: boo
 
 def ncc_scores(
     current: DataFrame, band: int, level: int = 0, zero_to_nan: bool = True, mask: str = "b",
-    tile_len: int = DEFAULT_CHUNK,
+    tile_len: int = N.CHUNK,
 ) -> DataFrame:
     """(stack_id, i, j, n, ncc) per stack for the in-band pairs of present slices."""
     prepared = prepared_for_similarity(current, level, zero_to_nan)

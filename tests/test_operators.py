@@ -389,3 +389,19 @@ def test_small_bands_score_the_same_pairs_in_wide_groups_as_in_single_ones(spark
     assert N.bucket_for(4, 100) > 4
     for band in (4, "band"):
         assert {(r.i, r.j): pytest.approx(r.ncc) for r in N.pairwise_ncc(images, band).collect()} == single
+
+
+def test_wide_bands_are_split_into_calls_of_few_buckets(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(1, i, rng.random(6).tolist()) for i in range(30) if i != 16]
+    images = spark.createDataFrame(rows, "stack_id long, slice_index int, pixels array<float>").withColumn("band", F.lit(20))
+    want = {(i, j): pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-6) for _, i, a in rows for _, j, b in rows if 0 < j - i < 20}
+    sizes = []
+    monkeypatch.setattr(N, "MIN_BUCKET", 1)
+    monkeypatch.setattr(N, "MAX_BUCKET", 3)
+    for band in (20, "band"):
+        for block in (None, 1, 7, 19):
+            got = N.pairwise_ncc(images, band, block=block).collect()
+            sizes.append(len(got))
+            assert {(r.i, r.j): r.ncc for r in got} == want
+    assert set(sizes) == {len(want)}
