@@ -33,9 +33,9 @@ from stackspark.operators.tiles import tile
 STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
 
 CHUNK = 8192        # pixels of each image that are compared in one call
-TOGETHER = 2        # buckets of upper images in one call
+TOGETHER = 3        # buckets of upper images in one call; a bucket of half a band meets three
 GROUP_BYTES = 256 * 1024 * 1024  # memory of one call
-COPIES = 14         # float64 values that a call holds for each pixel of a bucket: masks, masked pixels and squares of both sides
+COPIES = 19         # float64 values that a call holds for each pixel of a bucket: masks, masked pixels and squares of both sides
 MIN_BUCKET, MAX_BUCKET = 16, 1024  # indexes in a group; small bands share groups, as a call for each image would cost more than it compares
 
 
@@ -53,7 +53,7 @@ def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
     if block:
         return block
     fit = max(1, GROUP_BYTES // (8 * COPIES * max(1, pixels_per_row)))
-    return min(max(band - 1, MIN_BUCKET), MAX_BUCKET, fit)
+    return min(max(band // 2, MIN_BUCKET), MAX_BUCKET, fit)
 
 
 def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
@@ -118,7 +118,7 @@ def pair_statistics(
     base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
     group_keys = [*keys, "chunk_id"]
     if per_group:
-        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
+        width_col = F.least(F.greatest(F.floor(F.col("_band") / 2), F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
     else:
         width_i = bucket_for(band, tile_len, block)
