@@ -11,20 +11,21 @@ Execution: images are bucketed by index like in ``pairs.band_pairs``; each
 image is shuffled once for its bucket and once per lower bucket with an index in its band, and one Arrow
 call computes all statistics of a bucket with at most ``TOGETHER`` buckets of its band by six masked matrix
 products.  A band over more buckets is split into several calls, each with its own copy of the
-lower bucket, so no call grows with the band.  The images are split into chunks of ``tile_len`` pixels first,
-one call handles one chunk of each image, and the statistics of the chunks are summed by a final
-``groupBy`` (six numbers per pair and chunk).
+lower bucket, so no call grows with the band.  The images are split into chunks of ``tile_len`` pixels first.
+A call's chunks follow each other in one sorted partition and are summed there, so only images are shuffled, never
+pairs, of which there are many more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from stackspark.functions import kernels
 from stackspark.operators.pairs import reach
@@ -33,9 +34,10 @@ from stackspark.operators.tiles import tile
 STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
 
 CHUNK = 8192        # pixels of each image that are compared in one call
-TOGETHER = 3        # buckets of upper images in one call; a bucket of half a band meets three
+TOGETHER = 3        # buckets of upper images in one call
 GROUP_BYTES = 256 * 1024 * 1024  # memory of one call
 COPIES = 19         # float64 values that a call holds for each pixel of a bucket: masks, masked pixels and squares of both sides
+PIECE = 1 << 17     # pairs that are handed on at once
 MIN_BUCKET, MAX_BUCKET = 16, 1024  # indexes in a group; small bands share groups, as a call for each image would cost more than it compares
 
 
@@ -53,33 +55,80 @@ def bucket_for(band: int, pixels_per_row: int, block: int | None = None) -> int:
     if block:
         return block
     fit = max(1, GROUP_BYTES // (8 * COPIES * max(1, pixels_per_row)))
-    return min(max(band // 2, MIN_BUCKET), MAX_BUCKET, fit)
-
-
-def _stats_kernel(band: int | None, mask: str, key_names: list[str]):
-    def run(key, table):
-        idx = table.column("_idx").to_numpy()
-        if len(table.column("_length").drop_null().unique()) > 1:  # null: a failed read
-            raise ValueError("images compared with each other differ in pixel count")
-        if band is None:
-            # One key group has one band; the rows carry it.
-            band_here = int(table.column("_band")[0].as_py()) if table.num_rows else 2
-        else:
-            band_here = band
-        li, ri = (np.flatnonzero(table.column(c).to_numpy()) for c in ("_left", "_right"))
-        pixels = kernels.dense_rows(table.column("pixels"))
-        a_idx, b_idx = idx[li], idx[ri]
-        stats = kernels.block_statistics(pixels[li], pixels if len(ri) == len(idx) else pixels[ri], mask)
-        sel = (b_idx[None, :] > a_idx[:, None]) & (b_idx[None, :] - a_idx[:, None] < band_here)
-        ii, jj = np.nonzero(sel)
-        m = len(ii)
-        cols = {name: pa.array([k.as_py()] * m, type=k.type) for name, k in zip(key_names, key)}
-        cols["i"] = pa.array(a_idx[ii], pa.int64())
-        cols["j"] = pa.array(b_idx[jj], pa.int64())
-        for c in STAT_COLUMNS:
-            vals = stats[c][ii, jj]
-            cols[c] = pa.array(vals, pa.int64() if c == "n" else pa.float64())
-        return pa.table(cols)
+    return min(max(band - 1, MIN_BUCKET), MAX_BUCKET, fit)
+
+
+def _sections(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """(key, rows) for each run of rows that are equal in ``names``; a run may go on in the next batch."""
+    key, held = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = list(zip(*(batch.column(n).to_pylist() for n in names)))
+        starts = [0] + [r for r in range(1, len(keys)) if keys[r] != keys[r - 1]]
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            if held and keys[start] != key:
+                yield key, pa.Table.from_batches(held)
+                held = []
+            key = keys[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield key, pa.Table.from_batches(held)
+
+
+class _Sums:
+    """The statistics of all pairs of one call, summed over the chunks of its images."""
+
+    def __init__(self, a_idx: np.ndarray, b_idx: np.ndarray):
+        self.a, self.b = np.unique(a_idx), np.unique(b_idx)
+        self.stats = None
+
+    def add(self, a_idx: np.ndarray, b_idx: np.ndarray, found: dict[str, np.ndarray]) -> None:
+        whole = np.array_equal(a_idx, self.a) and np.array_equal(b_idx, self.b)
+        if self.stats is None:
+            self.stats = found if whole else {c: np.zeros((len(self.a), len(self.b)), v.dtype) for c, v in found.items()}
+            if whole:
+                return
+        for c, total in self.stats.items():
+            if whole:
+                total += found[c]
+            else:  # an image is missing from this chunk, or there twice
+                np.add.at(total, np.ix_(np.searchsorted(self.a, a_idx), np.searchsorted(self.b, b_idx)), found[c])
+
+    def pairs(self, band: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """i, j and the statistics of all pairs inside the band, in pieces."""
+        ii, jj = np.nonzero((self.b[None, :] > self.a[:, None]) & (self.b[None, :] - self.a[:, None] < band))
+        for at in range(0, len(ii), PIECE):
+            i, j = ii[at:at + PIECE], jj[at:at + PIECE]
+            yield self.a[i], self.b[j], [self.stats[c][i, j] for c in STAT_COLUMNS]
+
+
+def _stats_kernel(band: int | None, mask: str, keys: list[str], schema: pa.Schema):
+    """Compare the images of each call chunk by chunk; rows come sorted by call and chunk."""
+
+    def scored(key: tuple, sums: _Sums, band_here: int) -> Iterator[pa.RecordBatch]:
+        for i, j, stats in sums.pairs(band_here):
+            columns = [*([k] * len(i) for k in key[: len(keys)]), i, j, *stats]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    def run(batches):
+        call, sums, band_here = None, None, band
+        for key, table in _sections(batches, [*keys, "_g", "_call", "chunk_id"]):
+            if len(table.column("_length").drop_null().unique()) > 1:  # null: a failed read
+                raise ValueError("images compared with each other differ in pixel count")
+            idx = table.column("_idx").to_numpy()
+            li, ri = (np.flatnonzero(table.column(c).to_numpy()) for c in ("_left", "_right"))
+            if sums is None or key[:-1] != call:
+                if sums is not None:
+                    yield from scored(call, sums, band_here)
+                # Every image has a first chunk, so the first table of a call names all of its images.
+                call, sums = key[:-1], _Sums(idx[li], idx[ri])
+                if band is None:  # one key group has one band; the rows carry it
+                    band_here = int(table.column("_band")[0].as_py())
+            pixels = kernels.dense_rows(table.column("pixels"))
+            sums.add(idx[li], idx[ri], kernels.block_statistics(pixels[li], pixels if len(ri) == len(idx) else pixels[ri], mask))
+        if sums is not None:
+            yield from scored(call, sums, band_here)
 
     return run
 
@@ -116,9 +165,8 @@ def pair_statistics(
     elif band <= 1:
         return images.sparkSession.createDataFrame([], out_schema)
     base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
-    group_keys = [*keys, "chunk_id"]
     if per_group:
-        width_col = F.least(F.greatest(F.floor(F.col("_band") / 2), F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
+        width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1
     else:
         width_i = bucket_for(band, tile_len, block)
@@ -133,13 +181,10 @@ def pair_statistics(
         .where(F.col("_left") | (F.col("_idx") - (F.col("_g") + 1) * width_col + 1 < (F.col("_band") if per_group else F.lit(band))))
         .drop("_copy")
     )
-    kernel_schema = T.StructType(out_schema.fields[: len(keys)] + [T.StructField("chunk_id", T.IntegerType())]
-                                 + out_schema.fields[len(keys):])
-    stats = spread.groupBy(*group_keys, "_g", "_call").applyInArrow(_stats_kernel(None if per_group else band, mask, group_keys), schema=kernel_schema)
-    stats = stats.groupBy(*keys, "i", "j").agg(
-        F.sum("n").cast("long").alias("n"), *[F.sum(c).alias(c) for c in STAT_COLUMNS[1:]]
-    )
-    return stats.select(*keys, "i", "j", *STAT_COLUMNS)
+    calls = [*keys, "_g", "_call"]
+    ordered = spread.repartition(*calls).sortWithinPartitions(*calls, "chunk_id", "_idx")
+    arrow_schema = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in out_schema])
+    return ordered.mapInArrow(_stats_kernel(None if per_group else band, mask, keys, arrow_schema), out_schema)
 
 
 def pairwise_ncc(

@@ -31,6 +31,11 @@ def test_ncc_and_knn_have_no_nested_loop(spark):
     assert not any(f in _plan(K.knn_1d(src, tgt, 3)) for f in FORBIDDEN)
 
 
+def test_scoring_shuffles_images_but_no_pairs(spark):
+    imgs = spark.range(0, 20).selectExpr("1L AS stack_id", "CAST(id AS INT) AS slice_index", "array(1f, 2f, CAST(id AS FLOAT)) AS pixels")
+    assert _plan(N.pairwise_ncc(imgs, 5)).count("Exchange") == 1
+
+
 def test_id_only_queries_do_not_read_pixels(spark, small_tables):
     # Queries that need no validity rule on pixels must prune the pixel column at the scan.
     for query in (Q.integer_sum, Q.pair_selection_counts, Q.approx_slice_counts, Q.coord_bounds):
