@@ -14,7 +14,7 @@ from stackspark.operators import neighbors as NB
 from stackspark.operators import objects as OBJ
 from stackspark.operators import sections as SEC
 from stackspark.operators import similar as SIM
-from stackspark.operators.matrix import matrix_image
+from stackspark.operators.matrix import matrix_image, packed_runs
 from stackspark.plans import jobs as J
 from stackspark.plans import stack_jobs as SJ
 from stackspark.session import new_output_dir
@@ -84,6 +84,14 @@ def test_matrix_image_holds_the_scores_of_its_band(spark):
     assert rows == {0: [255, 1, 0, 0, 0], 1: [1, 255, 128, 0, 0], 2: [0, 128, 255, 255, 0], 3: [0, 0, 255, 255, 0], 4: [0, 0, 0, 0, 255]}
 
 
+def test_matrix_image_moves_few_rows(spark):
+    pairs = spark.range(40000).selectExpr("id DIV 200 AS i", "id % 200 AS j", "0.5D AS ncc").filter("i < j")
+    image = matrix_image(pairs, 200)
+    assert all(list(r["data"]) == [255 if j == r["i"] else 192 for j in range(200)] for r in image.collect())
+    packed = packed_runs(np.array([0, 0, 0, 1]), np.array([1, 2, 4, 0]), np.array([5, 6, 7, 8], np.uint8), 5).to_pylist()
+    assert [(r["i"], r["at"], r["data"]) for r in packed] == [(0, 1, b"\5\6"), (0, 4, b"\7"), (1, 0, b"\10")]
+
+
 def test_matrix_of_a_stack_takes_one_image_for_each_name(spark, tables):
     images, stacks, manifests, *_ = tables
     out = new_output_dir(spark, "matrix")
