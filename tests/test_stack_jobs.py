@@ -14,6 +14,7 @@ from stackspark.operators import neighbors as NB
 from stackspark.operators import objects as OBJ
 from stackspark.operators import sections as SEC
 from stackspark.operators import similar as SIM
+from stackspark.operators import matrix
 from stackspark.operators.matrix import matrix_image, packed_runs
 from stackspark.plans import jobs as J
 from stackspark.plans import stack_jobs as SJ
@@ -92,6 +93,19 @@ def test_matrix_image_moves_few_rows(spark):
     assert [(r["i"], r["at"], r["data"]) for r in packed] == [(0, 1, b"\5\6"), (0, 4, b"\7"), (1, 0, b"\10")]
 
 
+def test_dense_matrix_joins_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matrix, "BLOCK", 3)
+    ids = spark.createDataFrame([(i,) for i in (0, 1, 2, 4, 9)], "image_id long")
+    scores = spark.createDataFrame([(0, 1, 0.5), (1, 2, None), (0, 2, -0.25), (2, 4, 0.75)], "i long, j long, ncc double")
+    known = {(i, j): v for i, j, v in scores.collect()}
+    dense = matrix.dense_matrix(scores, ids, 3)
+    want = {(i, j): 1.0 if i == j else known.get((min(i, j), max(i, j))) for i in (0, 1, 2, 4, 9) for j in (0, 1, 2, 4, 9)}
+    rows = dense.collect()
+    assert len(rows) == 25 and {(r["i"], r["j"]): r["value"] for r in rows} == want
+    plan = dense._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
 def test_matrix_of_a_stack_takes_one_image_for_each_name(spark, tables):
     images, stacks, manifests, *_ = tables
     out = new_output_dir(spark, "matrix")
