@@ -106,6 +106,13 @@ def test_dense_matrix_joins_no_pairs(spark, monkeypatch):
     assert "HashJoin" not in plan and "SortMergeJoin" not in plan
 
 
+def test_matrix_rows_need_only_the_scores(spark):
+    ids = spark.createDataFrame([(3,), (5,), (6,)], "image_id long")
+    scores = spark.createDataFrame([(3, 5, 0.5), (5, 6, None)], "i long, j long, ncc double")
+    rows = {r["i"]: [None if np.isnan(v) else v for v in r["row"]] for r in matrix.matrix_rows(scores, ids).collect()}
+    assert rows == {0: [1, 0.5, None], 1: [0.5, 1, None], 2: [None, None, 1]}
+
+
 def test_matrix_of_a_stack_takes_one_image_for_each_name(spark, tables):
     images, stacks, manifests, *_ = tables
     out = new_output_dir(spark, "matrix")
