@@ -79,6 +79,14 @@ def test_ingest_stream_resumes_and_lands_each_image_once(spark):
     assert clean == batch
 
 
+def test_ingest_stream_writes_few_files_for_each_stack(spark):
+    out = tempfile.mkdtemp(prefix="ingest-files-")
+    spark.createDataFrame([_row(i, 1, i, [1.0, 2.0], 0, 0.1) for i in range(40)], IMAGE_SCHEMA).coalesce(1).write.parquet(f"{out}/landing/drop-000")
+    SI.run_to_end(SI.ingest_images_stream(_stream(spark, f"{out}/landing"), _stacks(spark), f"{out}/clean", f"{out}/bad", f"{out}/ckpt"))
+    assert spark.read.parquet(f"{out}/clean").count() == 40
+    assert len([f for f in os.listdir(f"{out}/clean/stack_id=1") if f.endswith(".parquet")]) == 1
+
+
 def test_late_images_and_arrival_counts(spark):
     out = tempfile.mkdtemp(prefix="arrivals-stream-")
     landing = f"{out}/landing"
