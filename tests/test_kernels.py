@@ -91,3 +91,13 @@ def test_asymmetric_mask_only_tests_the_upper_image_against_the_threshold():
     assert kernels.block_statistics(a, b, "b")["n"][0, 0] == 3
     assert kernels.block_statistics(b, a, "b")["n"][0, 0] == 2
     assert kernels.block_statistics(a, b, "both")["n"][0, 0] == 2
+
+
+def test_large_batches_are_worked_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(kernels, "PIECE_PIXELS", 5)
+    rows = [[1.0, 2.0], None, [3.0, 4.0, 5.0], [6.0] * 7, [], [7.0]]
+    batch = pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float32()))], names=["pixels"])
+    pieces = list(kernels.in_pieces([batch]))
+    assert [p.num_rows for p in pieces] == [3, 1, 2] and [r for p in pieces for r in p.column(0).to_pylist()] == rows
+    starts, lengths, values = kernels.list_values(pieces[2].column(0))
+    assert (list(starts), list(lengths), list(values)) == ([0, 0], [0, 1], [7.0])
