@@ -111,7 +111,8 @@ def merge_by_stack(table: str, incoming: DataFrame, schema: str, order: list[F.C
         union = incoming
     else:
         touched = incoming.select("stack_id").distinct()
-        union = stored.join(touched, "stack_id", "left_semi").select(*columns).unionByName(incoming)
+        # The list of stacks is small; sent to every task, it spares the images of a long stack from meeting in one.
+        union = stored.join(F.broadcast(touched), "stack_id", "left_semi").select(*columns).unionByName(incoming)
     staged = materialize(V.first_per_key(union, ["stack_id", "slice_index"], order))
     dealt = staged.hint("rebalance", "stack_id")
     dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("stack_id").parquet(table)

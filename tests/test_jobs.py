@@ -103,3 +103,19 @@ def test_partitioned_writes_do_not_make_a_file_for_each_task_and_folder(spark, t
 def test_counts_of_all_pairs_are_exact(spark):
     ids = spark.createDataFrame([(1, 0), (1, 1), (1, 5), (2, 0)], "stack_id long, slice_index int")
     assert {r.stack_id: (r.n_images, r.n_pairs, r.n_all) for r in Q.pair_counts(ids, 3).collect()} == {1: (3, 1, 3), 2: (1, 0, 0)}
+
+
+def test_merging_a_batch_never_gathers_a_stack_in_one_task(spark, monkeypatch):
+    plans, write = [], J.materialize
+    monkeypatch.setattr(J, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df))
+    rows = spark.range(3).selectExpr("CAST(id AS INT) AS slice_index", "1D AS coord", "id AS line_id", "timestamp_seconds(id) AS loaded_at", "id DIV 3 AS stack_id")
+    rows = rows.select(*J.COORD_STORE_COLUMNS)
+    table = new_output_dir(spark, "merged")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        J.merge_coords(table, rows)
+        assert J.merge_coords(table, rows).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
