@@ -1,7 +1,7 @@
 """Quality reports over stacks: inventories, duplicates, outliers, score summaries, coverage.
 
 All are aggregations over light projections (ids, keys, scores); pixel arrays
-only enter where the report is about pixels, and then behind a hash pre-filter.
+only enter where the report is about pixels, and then as digests.
 """
 
 from __future__ import annotations
@@ -11,59 +11,21 @@ from pyspark.sql import functions as F
 
 from stackspark.operators import pairs as P
 from stackspark.operators import validate as V
-
-
-def _canonical(pixels: F.Column) -> F.Column:
-    """Pixels with one NaN and one zero, so equal-by-value arrays hash and compare equal."""
-    return F.transform(
-        pixels,
-        lambda v: F.when(F.isnan(v), F.lit(float("nan")).cast("float"))
-        .when(v == F.lit(0.0), F.lit(0.0).cast("float"))
-        .otherwise(v),
-    )
+from stackspark.operators.pictures import picture_digests
 
 
 def exact_duplicates(images: DataFrame) -> DataFrame:
     """Groups of two or more distinct image ids with equal width, height and pixel arrays.
 
-    Light rows (id, sides, 64-bit hash of the canonical pixels) find candidate
-    groups; the smallest id of a group is its representative, and every other
-    member is compared element by element with the representative's array through
-    an equi-join on the hash (AQE splits a hot hash across tasks), so pixel arrays
-    are never grouped by value.  Members that differ from their representative (a
-    hash collision) are grouped by their full arrays, a path that stays tiny.
+    Pictures are told apart by a 128-bit cryptographic digest of their sides and all pixels, taken next to
+    the scan, so no pixel is shuffled.
     """
-    distinct = images.where(F.col("pixels").isNotNull()).select("image_id", "width", "height", "pixels").dropDuplicates(
-        ["image_id"]
-    )
-    canon = distinct.select("image_id", "width", "height", _canonical(F.col("pixels")).alias("_px"))
-    canon = canon.withColumn("_h", F.xxhash64("width", "height", "_px"))
-    heads = (
-        canon.groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("image_id").alias("_rep"))
-        .where(F.col("_n") > 1)
-        .select("_h", "_rep")
-    )
-    members = canon.join(heads, "_h")
-    rep_px = members.where(F.col("image_id") == F.col("_rep")).select(
-        "_h", F.col("width").alias("_rw"), F.col("height").alias("_rh"), F.col("_px").alias("_rpx")
-    )
-    compared = members.join(rep_px, "_h").withColumn(
-        "_same", (F.col("width") == F.col("_rw")) & (F.col("height") == F.col("_rh")) & (F.col("_px") == F.col("_rpx"))
-    )
-    matched = compared.where(F.col("_same")).select(F.col("_rep").alias("_group"), "image_id")
-    by_rep = matched.groupBy("_group").agg(
-        F.min("image_id").alias("first_id"),
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_list("image_id")).alias("image_ids"),
-    )
-    odd = compared.where(~F.col("_same")).groupBy("width", "height", "_px").agg(
+    groups = picture_digests(images).groupBy("picture").agg(
         F.min("image_id").alias("first_id"),
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_list("image_id")).alias("image_ids"),
     )
-    groups = by_rep.select("first_id", "n", "image_ids").unionByName(odd.select("first_id", "n", "image_ids"))
-    return groups.where(F.col("n") >= 2)
+    return groups.where(F.col("n") >= 2).select("first_id", "n", "image_ids")
 
 
 def stack_inventory(images: DataFrame, stacks: DataFrame) -> DataFrame:

@@ -50,6 +50,12 @@ def test_pairs_leave_pixels_behind_before_the_join(spark, small_tables):
     assert joins and all("pixels" not in ln for ln in joins)
 
 
+def test_equal_images_are_found_without_moving_pixels(spark, small_tables):
+    plan = _plan(Q.exact_duplicate_images(spark, small_tables))
+    grouped = [ln for ln in plan.splitlines() if "Aggregate" in ln or "Join" in ln]
+    assert grouped and all("pixels" not in ln and "_px" not in ln for ln in grouped)
+
+
 def test_stack_filter_reaches_the_image_scan(spark, small_tables):
     plan = _plan(Q.pairs_in_range(spark, small_tables))
     image_scans = [ln for ln in plan.splitlines() if "images.parquet" in ln or ("FileScan" in ln and "stack_id" in ln)]
