@@ -12,8 +12,8 @@ image is shuffled once for its bucket and once per lower bucket with an index in
 call computes all statistics of a bucket with at most ``TOGETHER`` buckets of its band by six masked matrix
 products.  A band over more buckets is split into several calls, each with its own copy of the
 lower bucket, so no call grows with the band.  The images are split into chunks of ``tile_len`` pixels first.
-A call's chunks follow each other in one sorted partition and are summed there, so only images are shuffled, never
-pairs, of which there are many more.
+A call's chunks follow each other in one sorted partition and are summed there, so only images are shuffled, as
+compressed bytes, never pairs, of which there are many more.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from stackspark.functions import kernels
 from stackspark.operators.pairs import reach
+from stackspark.operators.pixels import pack
 from stackspark.operators.tiles import tile
 
 STAT_COLUMNS = ["n", "sa", "saa", "sb", "sbb", "sab"]
@@ -125,7 +126,7 @@ def _stats_kernel(band: int | None, mask: str, keys: list[str], schema: pa.Schem
                 call, sums = key[:-1], _Sums(idx[li], idx[ri])
                 if band is None:  # one key group has one band; the rows carry it
                     band_here = int(table.column("_band")[0].as_py())
-            pixels = kernels.dense_rows(table.column("pixels"))
+            pixels = kernels.unpacked(table.column("pixels"))
             sums.add(idx[li], idx[ri], kernels.block_statistics(pixels[li], pixels if len(ri) == len(idx) else pixels[ri], mask))
         if sums is not None:
             yield from scored(call, sums, band_here)
@@ -165,6 +166,7 @@ def pair_statistics(
     elif band <= 1:
         return images.sparkSession.createDataFrame([], out_schema)
     base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
+    base = pack(base)
     if per_group:
         width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
         depth_col = F.floor((F.col("_band") - 2) / width_col).cast("long") + 1

@@ -101,3 +101,14 @@ def test_large_batches_are_worked_on_in_pieces(monkeypatch):
     assert [p.num_rows for p in pieces] == [3, 1, 2] and [r for p in pieces for r in p.column(0).to_pylist()] == rows
     starts, lengths, values = kernels.list_values(pieces[2].column(0))
     assert (list(starts), list(lengths), list(values)) == ([0, 0], [0, 1], [7.0])
+
+
+def test_packed_pixels_are_smaller_and_come_back_without_loss():
+    rng = np.random.default_rng(5)
+    for kind in (pa.float32(), pa.float64()):
+        rows = [rng.integers(0, 256, 900).astype(float).tolist(), None, [0.1, float("nan"), -0.0, 3e38] * 225]
+        arr = pa.array(rows, pa.list_(kind))
+        packed = kernels.packed(arr)
+        np.testing.assert_array_equal(kernels.unpacked(packed), kernels.dense_rows(arr))
+        assert len(packed[0].as_py()) < 900 * 4 / 2
+    assert kernels.unpacked(kernels.packed(pa.array([[], []], pa.list_(pa.float32())))).shape == (2, 0)
