@@ -6,6 +6,10 @@ only enter where the report is about pixels, and then as digests.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from stackspark.operators import pairs as P
 from stackspark.operators import validate as V
 from stackspark.operators.pictures import picture_digests
 
+PIECE = 1 << 19  # pairs of which the best are found at once
+
 
 def exact_duplicates(images: DataFrame) -> DataFrame:
     """Groups of two or more distinct image ids with equal width, height and pixel arrays.
@@ -100,17 +106,43 @@ def slice_outliers(profile: DataFrame, threshold: float) -> DataFrame:
     ).select("stack_id", "slice_index", "ncc_prev", "ncc_next")
 
 
-def best_matches(scores: DataFrame, k: int) -> DataFrame:
-    """Per (stack, slice) the k other slices with highest non-NULL NCC, ties by lower slice index.
+def _best_of_pieces(scores: DataFrame, k: int) -> DataFrame:
+    """(stack_id, slice_index, other_slice, ncc) of both slices of each pair, without those that ``k`` others near them in the table surpass.
 
-    The window keeps only ranks <= k, which Spark applies as a partial limit before the shuffle.
+    This leaves few rows to sort, as the pairs of a slice mostly stand together.
     """
-    valid = scores.where(F.col("ncc").isNotNull())
-    both = valid.select("stack_id", F.col("i").alias("slice_index"), F.col("j").alias("other_slice"), "ncc").unionByName(
-        valid.select("stack_id", F.col("j").alias("slice_index"), F.col("i").alias("other_slice"), "ncc")
-    )
+
+    def best(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        stack, i, j, ncc = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in range(4))
+        stack, here, other, ncc = np.tile(stack, 2), np.concatenate([i, j]), np.concatenate([j, i]), np.tile(ncc, 2)
+        order = np.lexsort((other, np.where(np.isnan(ncc), -np.inf, -ncc), here, stack))  # Spark holds NaN to be the largest, too
+        stack, here, other, ncc = (c[order] for c in (stack, here, other, ncc))
+        starts = np.concatenate([[True], (here[1:] != here[:-1]) | (stack[1:] != stack[:-1])])
+        at = np.arange(len(here))
+        kept = at - np.maximum.accumulate(np.where(starts, at, 0)) < k
+        return pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (stack, here, other, ncc)], names=["stack_id", "slice_index", "other_slice", "ncc"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], 0
+        for batch in batches:
+            held.append(batch)
+            number += batch.num_rows
+            if number >= PIECE:
+                yield best(held)
+                held, number = [], 0
+        if number:
+            yield best(held)
+
+    types = dict(scores.dtypes)
+    rows = scores.select("stack_id", "i", "j", "ncc")
+    return rows.mapInArrow(run, f"stack_id {types['stack_id']}, slice_index {types['i']}, other_slice {types['j']}, ncc {types['ncc']}")
+
+
+def best_matches(scores: DataFrame, k: int) -> DataFrame:
+    """Per (stack, slice) the k other slices with highest non-NULL NCC, ties by lower slice index."""
     w = Window.partitionBy("stack_id", "slice_index").orderBy(F.col("ncc").desc(), F.col("other_slice").asc())
-    ranked = both.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    near = _best_of_pieces(scores.where(F.col("ncc").isNotNull()), k)
+    ranked = near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("stack_id", "slice_index", F.col("rank").cast("int"), "other_slice", "ncc")
 
 

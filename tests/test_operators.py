@@ -282,6 +282,21 @@ def test_downsample_level_per_row(spark):
     assert got[1] == [2.5, 4.5, 10.5, 12.5] and got[2] == [7.5] and got[3] == px
 
 
+def test_best_matches_sort_few_of_the_pairs(spark):
+    from stackspark.operators import quality as Q
+
+    pairs = [(s, i, j, None if (i + j) % 11 == 0 else (i * j * 7919 % 50) / 50) for s in (1, 2) for i in range(40) for j in range(i + 1, 40)]
+    scores = spark.createDataFrame(pairs, "stack_id long, i int, j int, ncc double").coalesce(1)
+    want = {}
+    for s, i, j, ncc in pairs:
+        if ncc is not None:
+            want.setdefault((s, i), []).append((-ncc, j))
+            want.setdefault((s, j), []).append((-ncc, i))
+    want = {(*key, rank + 1, z, -ncc) for key, near in want.items() for rank, (ncc, z) in enumerate(sorted(near)[:3])}
+    assert {tuple(r) for r in Q.best_matches(scores, 3).collect()} == want
+    assert Q._best_of_pieces(scores.where("ncc IS NOT NULL"), 3).count() == len(want)
+
+
 def test_exact_duplicates_compare_whole_arrays(spark):
     from stackspark.operators import quality as Q
 
