@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stackspark.operators import quality as Q
 from stackspark.plans import jobs as J
+from stackspark.plans import queries
 from stackspark.session import new_output_dir
 from stackspark.sources import catalogs as CAT
 from stackspark.sources import sinks as S
@@ -119,3 +120,12 @@ def test_merging_a_batch_never_gathers_a_stack_in_one_task(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plans[1] and "SortMergeJoin" not in plans[1]
+
+
+def test_matrix_job_keeps_no_copy_of_its_scores(spark, small_tables, monkeypatch):
+    def kept(df):
+        raise AssertionError("the scores, half as many as the cells of the matrix, were written apart from it")
+
+    monkeypatch.setattr(queries, "materialize", kept)
+    rows = queries.similarity_matrix_job(spark, small_tables)
+    assert rows.count() == rows.select("i").distinct().count() ** 2 > 1
