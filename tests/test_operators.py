@@ -324,6 +324,29 @@ def test_knn_long_tie_runs_spanning_buckets(spark):
     assert _knn(spark, [0.0, 0.0], [1], 1)[0] == [0]
 
 
+def test_sources_are_sent_once_to_a_run_of_targets(spark):
+    rng = np.random.default_rng(3)
+    pixels = np.where(rng.random((30, 6)) < 0.3, 0, rng.integers(1, 200, (30, 6))).astype(float)
+    pixels[4, 2], pixels[:, 5] = np.nan, 0
+    images = spark.createDataFrame([(1, i, p.tolist()) for i, p in enumerate(pixels)], IMG)
+    weights = spark.createDataFrame(
+        [(1, i, t, 0.1 + (i + t) % 5) for t in range(70) for i in range(t % 25, t % 25 + 5)], "stack_id long, slice_index int, target_id long, weight double"
+    )
+    runs = M.lookup_join(X.pack(images), M.target_runs(weights, F.lit(6)), strict=False)
+    assert runs.count() == 29 + 10  # not one row for each of the 350 weights
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r["target_id"]: r["pixels"] for r in M.weighted_merge(runs).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    single = {r["target_id"]: r["pixels"] for r in M.weighted_merge(M.lookup_join(images, weights, strict=False)).collect()}
+    assert sorted(got) == list(range(70))
+    assert all(got[t][5] is None for t in got)
+    for t, expected in single.items():
+        assert [v is None for v in got[t]] == [v is None for v in expected]
+        assert [v or 0 for v in got[t]] == pytest.approx([v or 0 for v in expected], rel=1e-6)
+
+
 def test_weighted_merge_carries_a_target_across_arrow_batches(spark):
     rows = [(1, t, float(i + 1), [float(i + t), float(2 * i + 1)]) for t in range(3) for i in range(5)]
     df = spark.createDataFrame(rows, "stack_id long, target_id long, weight double, pixels array<float>")
