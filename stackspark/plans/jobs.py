@@ -286,11 +286,11 @@ def similarity_scores_job(
 def render_images(
     images: DataFrame, stacks: DataFrame, stack_id: int, lo: int = 0, hi: int | None = None, manifests: DataFrame | None = None
 ) -> DataFrame:
-    """The images a stack is rendered from: current ones with lo <= slice_index < hi, and named by the latest manifest if any is given."""
+    """The images a stack is rendered from, packed: current ones with lo <= slice_index < hi, and named by the latest manifest if any is given."""
     one = images.where((F.col("stack_id") == F.lit(stack_id)) & (F.col("slice_index") >= lo))
     if hi is not None:
         one = one.where(F.col("slice_index") < hi)
-    current = V.current_images(one, stacks)
+    current = V.current_images(one, stacks, packed=True)
     return current if manifests is None else CAT.in_latest_manifest(current, manifests).where("listed").drop("listed")
 
 
@@ -545,6 +545,7 @@ def _run_render(
         ),
         out,
         partition_by=["request_id"],
+        dealt=True,
     )
     return _written_counts(spark, out)
 
@@ -612,7 +613,7 @@ def run_requests(
         current, manifests, of("similarity", "level", "range_len", "from_manifest"), f"{run}/similarity"
     )
     render_counts = _run_render(
-        current, manifests, lines, stacks, of("render", "k", "scans_per_section", "from_manifest"), f"{run}/render"
+        V.current_images(wanted, stacks, packed=True), manifests, lines, stacks, of("render", "k", "scans_per_section", "from_manifest"), f"{run}/render"
     )
     counts = ds_counts.unionByName(sim_counts).unionByName(render_counts)
     sim_ok = accepted.withColumn("_accepted", F.lit(True))
