@@ -18,6 +18,7 @@ from stackspark.operators import pixels as X
 from stackspark.operators import tiles as TL
 from stackspark.operators import validate as V
 from stackspark.plans import jobs
+from stackspark.plans import pipelines as PL
 from stackspark.sources import catalogs as CAT
 
 IMG = T.StructType(
@@ -324,6 +325,19 @@ def test_knn_long_tie_runs_spanning_buckets(spark):
     assert _knn(spark, [0.0, 0.0], [1], 1)[0] == [0]
 
 
+def test_kept_images_are_packed_before_they_are_shuffled(spark):
+    stacks = spark.createDataFrame([(1, 2, 1, 8), (2, 3, 1, 8)], "stack_id long, width int, height int, bit_depth int")
+    images = spark.createDataFrame(
+        [(10, 1, 0, 2, 1, [1.0, 2.0]), (11, 1, 0, 2, 1, [3.0, float("nan")]), (12, 2, 5, 3, 1, [0.0, 7.5, 9.0]), (13, 2, 6, 3, 1, [1.0])],
+        "image_id long, stack_id long, slice_index int, width int, height int, pixels array<float>",
+    ).withColumn("acquired_at", F.lit(None).cast("timestamp"))
+    current = V.current_images(images, stacks, packed=True)
+    assert dict(current.dtypes)["pixels"] == "binary"
+    got = {(r["stack_id"], r["slice_index"]): r["pixels"] for r in PL.kept_images(images, stacks).collect()}
+    assert sorted(got) == [(1, 0), (2, 5)] and got[2, 5] == [0.0, 7.5, 9.0]
+    assert got[1, 0][0] == 3.0 and math.isnan(got[1, 0][1])
+
+
 def test_sources_are_sent_once_to_a_run_of_targets(spark):
     rng = np.random.default_rng(3)
     pixels = np.where(rng.random((30, 6)) < 0.3, 0, rng.integers(1, 200, (30, 6))).astype(float)
