@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stackspark.functions import kernels
 from stackspark.operators.common import materialize
 from stackspark.operators.neighbors import with_previous
 
@@ -101,7 +102,7 @@ def touching_parts(slices: DataFrame) -> DataFrame:
             out = []
             for stack, z, here, before, there in zip(*batch.columns):
                 if before.is_valid:
-                    a, b = (np.asarray(v.values).astype(np.int64) for v in (there, here))
+                    a, b = (kernels.unpacked(pa.array([v.as_py()], pa.binary()))[0].astype(np.int64) for v in (there, here))
                     both = (a >= 0) & (b >= 0)
                     pairs = np.unique(a[both] << 32 | b[both])
                     out.append((np.full(len(pairs), stack.as_py()), (before.as_py() << 32) + (pairs >> 32), (z.as_py() << 32) + (pairs & 0xFFFFFFFF)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,7 @@ from stackspark.operators import coords as C
 from stackspark.operators import knn as K
 from stackspark.operators import merge as M
 from stackspark.operators import ncc as N
+from stackspark.operators import neighbors as NB
 from stackspark.operators import pairs as P
 from stackspark.operators import pixels as X
 from stackspark.operators import tiles as TL
@@ -338,6 +340,16 @@ def test_kept_images_are_packed_before_they_are_shuffled(spark):
     assert got[1, 0][0] == 3.0 and math.isnan(got[1, 0][1])
 
 
+def test_slices_meet_the_one_before_as_packed_images(spark):
+    images = spark.createDataFrame(
+        [(1, 0, 2, 1, [1.0, 2.0]), (1, 3, 2, 1, [3.0, 0.0])], "stack_id long, slice_index int, width int, height int, pixels array<float>")
+    pairs = NB.with_previous(images)
+    assert {dict(pairs.dtypes)[c] for c in ("pixels", "before_pixels")} == {"binary"}
+    first, second = pairs.orderBy("slice_index").collect()
+    assert first["before"] is None and first["before_pixels"] is None and second["before"] == 0
+    assert NB.image_of(pa.scalar(bytes(second["before_pixels"])), 2, 1).tolist() == [[1.0, 2.0]]
+
+
 def test_sources_are_sent_once_to_a_run_of_targets(spark):
     rng = np.random.default_rng(3)
     pixels = np.where(rng.random((30, 6)) < 0.3, 0, rng.integers(1, 200, (30, 6))).astype(float)
