@@ -112,3 +112,14 @@ def test_packed_pixels_are_smaller_and_come_back_without_loss():
         np.testing.assert_array_equal(kernels.unpacked(packed), kernels.dense_rows(arr))
         assert len(packed[0].as_py()) < 900 * 4 / 2
     assert kernels.unpacked(kernels.packed(pa.array([[], []], pa.list_(pa.float32())))).shape == (2, 0)
+
+
+def test_listed_pairs_have_the_sums_of_their_block():
+    rng = np.random.default_rng(2)
+    pixels = rng.integers(1, 200, (9, 12)).astype(float)
+    pixels[2, 3] = pixels[5, :] = np.nan
+    pixels[7, 1] = 0  # counts in the lower image only
+    left, right = np.divmod(rng.permutation(81), 9)
+    block = kernels.block_statistics(pixels, pixels)
+    for name, found in zip(("n", "sa", "saa", "sb", "sbb", "sab"), kernels.listed_statistics(pixels, left, right)):
+        np.testing.assert_allclose(found, block[name][left, right], err_msg=name)

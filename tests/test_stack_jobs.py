@@ -278,6 +278,18 @@ def test_similar_slices_miss_no_pair_and_compare_few(spark, monkeypatch):
     assert SIM.similar_pairs(images.limit(0), 0.9).collect() == []
 
 
+def test_scattered_partners_do_not_multiply_an_image(spark, monkeypatch):
+    """Made-up slices of three kinds in turn, so that each has partners all over its stack."""
+    monkeypatch.setattr(SIM, "GROUP", 2)
+    monkeypatch.setattr(SIM, "CHUNK", 160)
+    rng = np.random.default_rng(4)
+    kinds = rng.integers(20, 200, (3, 16))
+    images = spark.createDataFrame([(1, z, 4, 4, [float(x) for x in kinds[z % 3] + rng.integers(0, 3, 16)]) for z in range(60)], "stack_id long, slice_index int, width int, height int, pixels array<float>")
+    met = SIM.possible_partners(images, 0.9).groupBy("idx").count().collect()
+    assert len(met) == 60 and max(r["count"] for r in met) <= 4  # three groups of 20 slices meet, one of them with itself
+    assert SIM.similar_pairs(images, 0.9).count() == 3 * 20 * 19 // 2
+
+
 def flooded(bright, beside):
     """The first voxel of each voxel's object, found by walking from voxel to voxel."""
     first = {}
