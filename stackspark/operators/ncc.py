@@ -80,9 +80,10 @@ def sections(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tu
 class _Sums:
     """The statistics of all pairs of one call, summed over the chunks of its images."""
 
-    def __init__(self, a_idx: np.ndarray, b_idx: np.ndarray):
+    def __init__(self, a_idx: np.ndarray, b_idx: np.ndarray, new: np.ndarray | None = None):
         self.a, self.b = np.unique(a_idx), np.unique(b_idx)
         self.stats = None
+        self.new = new  # indexes of which each pair must hold one, None for all pairs
 
     def add(self, a_idx: np.ndarray, b_idx: np.ndarray, found: dict[str, np.ndarray]) -> None:
         whole = np.array_equal(a_idx, self.a) and np.array_equal(b_idx, self.b)
@@ -98,13 +99,16 @@ class _Sums:
 
     def pairs(self, band: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """i, j and the statistics of all pairs inside the band, in pieces."""
-        ii, jj = np.nonzero((self.b[None, :] > self.a[:, None]) & (self.b[None, :] - self.a[:, None] < band))
+        wanted = (self.b[None, :] > self.a[:, None]) & (self.b[None, :] - self.a[:, None] < band)
+        if self.new is not None:
+            wanted &= np.isin(self.a, self.new)[:, None] | np.isin(self.b, self.new)
+        ii, jj = np.nonzero(wanted)
         for at in range(0, len(ii), PIECE):
             i, j = ii[at:at + PIECE], jj[at:at + PIECE]
             yield self.a[i], self.b[j], [self.stats[c][i, j] for c in STAT_COLUMNS]
 
 
-def _stats_kernel(band: int | None, mask: str, keys: list[str], schema: pa.Schema):
+def _stats_kernel(band: int | None, mask: str, keys: list[str], schema: pa.Schema, some_new: bool):
     """Compare the images of each call chunk by chunk; rows come sorted by call and chunk."""
 
     def scored(key: tuple, sums: _Sums, band_here: int) -> Iterator[pa.RecordBatch]:
@@ -123,7 +127,7 @@ def _stats_kernel(band: int | None, mask: str, keys: list[str], schema: pa.Schem
                 if sums is not None:
                     yield from scored(call, sums, band_here)
                 # Every image has a first chunk, so the first table of a call names all of its images.
-                call, sums = key[:-1], _Sums(idx[li], idx[ri])
+                call, sums = key[:-1], _Sums(idx[li], idx[ri], idx[table.column("_new").to_numpy()] if some_new else None)
                 if band is None:  # one key group has one band; the rows carry it
                     band_here = int(table.column("_band")[0].as_py())
             pixels = kernels.unpacked(table.column("pixels"))
@@ -142,6 +146,7 @@ def pair_statistics(
     mask: str = "b",
     tile_len: int = CHUNK,
     block: int | None = None,
+    new: str | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, sa, saa, sb, sbb, sab) for every in-band pair of ``images``.
 
@@ -149,7 +154,8 @@ def pair_statistics(
     with each other must have the same pixel count, else the job fails.  Images are compared
     in chunks of ``tile_len`` pixels, which bounds the memory of a comparison group; the sums of the chunks add up.  ``band`` is a
     number, or the name of a column holding one band per key group (so many
-    requests with different bands run as one job).
+    requests with different bands run as one job).  ``new`` may name a boolean column; pairs of two images that
+    are not new are then left out.
     """
     keys = list(keys)
     key_fields = [images.schema[k] for k in keys]
@@ -160,12 +166,13 @@ def pair_statistics(
     )
     per_group = isinstance(band, str)
     extra = [F.col(band).cast("long").alias("_band")] if per_group else []
+    extra += [F.col(new).alias("_new")] if new else []
     base = images.select(*keys, F.col(index).cast("long").alias("_idx"), F.size("pixels").alias("_length"), "pixels", *extra)
     if per_group:
         base = base.where(F.col("_band") > 1)
     elif band <= 1:
         return images.sparkSession.createDataFrame([], out_schema)
-    base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else [])], keep_empty=True)
+    base = tile(base, tile_len, id_cols=[*keys, "_idx", "_length", *(["_band"] if per_group else []), *(["_new"] if new else [])], keep_empty=True)
     base = pack(base)
     if per_group:
         width_col = F.least(F.greatest(F.col("_band") - 1, F.lit(MIN_BUCKET)), F.lit(bucket_for(2**31, tile_len))) if not block else F.lit(block)
@@ -186,7 +193,7 @@ def pair_statistics(
     calls = [*keys, "_g", "_call"]
     ordered = spread.repartition(*calls).sortWithinPartitions(*calls, "chunk_id", "_idx")
     arrow_schema = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in out_schema])
-    return ordered.mapInArrow(_stats_kernel(None if per_group else band, mask, keys, arrow_schema), out_schema)
+    return ordered.mapInArrow(_stats_kernel(None if per_group else band, mask, keys, arrow_schema, new is not None), out_schema)
 
 
 def pairwise_ncc(
@@ -197,7 +204,8 @@ def pairwise_ncc(
     mask: str = "b",
     tile_len: int = CHUNK,
     block: int | None = None,
+    new: str | None = None,
 ) -> DataFrame:
     """(keys..., i, j, n, ncc) for every in-band pair; see ``pair_statistics``."""
-    stats = pair_statistics(images, band, keys, index, mask, tile_len, block)
+    stats = pair_statistics(images, band, keys, index, mask, tile_len, block, new)
     return stats.select(*keys, "i", "j", "n", ncc_column().alias("ncc"))

@@ -156,3 +156,14 @@ def test_neighbor_ncc_stream_rescores_reacquired_slices(spark):
     assert got.keys() == want.keys() == {(0, 1), (0, 2), (1, 2)}
     for key, (n, v) in want.items():
         assert got[key][0] == n and got[key][1] == pytest.approx(v, abs=1e-12)
+
+
+def test_only_pairs_with_a_new_image_are_scored(spark):
+    """Made-up images, of which two are new."""
+    from stackspark.operators import ncc as N
+
+    rows = [(1, z, [float(z), 1.0, 5.0, 2.0 + z % 3], z in (2, 9)) for z in range(12)]
+    images = spark.createDataFrame(rows, "stack_id long, slice_index int, pixels array<float>, arrived boolean")
+    every = {(r["i"], r["j"]): r["ncc"] for r in N.pairwise_ncc(images, 4, block=3).collect()}
+    some = {(r["i"], r["j"]): r["ncc"] for r in N.pairwise_ncc(images, 4, block=3, new="arrived").collect()}
+    assert some == {pair: ncc for pair, ncc in every.items() if {2, 9} & set(pair)} and len(some) == 5 + 5
