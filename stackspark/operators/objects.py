@@ -89,7 +89,8 @@ def label_slices(images: DataFrame, share: float) -> DataFrame:
                 names=["stack_id", "slice_index", "width", "height", "labels", "parts"])
 
     largest = F.array_max(F.filter("pixels", lambda p: ~F.isnan(p)))
-    limits = images.groupBy("stack_id").agg((F.max(largest).cast("double") * share).alias("least"))
+    # One row for each stack: once written, its size is known, and it is sent to the images instead of the images to it.
+    limits = materialize(images.groupBy("stack_id").agg((F.max(largest).cast("double") * share).alias("least")))
     rows = images.select("stack_id", "slice_index", "width", "height", "pixels").join(limits, "stack_id")
     return rows.mapInArrow(run, f"stack_id long, slice_index int, width int, height int, labels array<int>, parts array<{PART_TYPE}>")
 

@@ -342,3 +342,9 @@ def test_links_of_long_chains_lead_to_the_smallest_id(spark):
     got = {(r["stack_id"], r["id"]): r["first"] for r in OBJ.smallest_linked(spark.createDataFrame(links, "stack_id long, a long, b long")).collect()}
     groups = [ids[:200], ids[200:]]
     assert got == {**{(1, i): min(g) for g in groups for i in g if i != min(g)}, (2, 7): 6}
+
+
+def test_slices_stay_in_place_while_they_are_labelled(spark, tables):
+    images = tables[0].select("stack_id", "slice_index", "width", "height", "pixels")
+    plan = OBJ.label_slices(images, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
